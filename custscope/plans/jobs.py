@@ -7,17 +7,23 @@ folder (see :mod:`custscope.sources.writer`) and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custscope.operators import activity, churn, features, retention, value
+from custscope.functions.dates import month_diff, month_start
+from custscope.operators import activity, approx, churn, features, history, quality, reports, retention, upsert, value
 from custscope.plans import lifecycle
-from custscope.sources import writer
-from custscope.sources.storage import warehouse_root
-from custscope.sources.tables import Sources, load_sources
+from custscope.sources import loading, writer
+from custscope.sources.schemas import SCHEMAS
+from custscope.sources.storage import new_run_id, warehouse_root
+from custscope.sources.tables import Sources, load_sources, load_tables
 
 #: Names of the three published result tables.
 RETENTION_TABLE, LTV_TABLE, CHURN_TABLE = "cohort_retention_results", "ltv_scores", "churn_risk_scores"
+#: Name of the materialized timeline.
+TIMELINE_TABLE = "customer_activity_unified"
 
 
 def _frame(src: Sources) -> DataFrame:
@@ -190,3 +196,284 @@ def retained_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     src = load_sources(spark, folder)
     cohorts = retention.cohort_assignment(src.crm_customers)
     return retention.retained_customers(cohorts, activity.monthly_activity(_frame(src)))
+
+
+# --- checks -----------------------------------------------------------------------
+
+
+def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held by more than one row in the six source tables."""
+    return quality.duplicate_keys(load_sources(spark, folder).tables())
+
+
+def null_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per required column of the six source tables."""
+    return quality.null_violations(load_sources(spark, folder).tables())
+
+
+def orphan_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows whose customer id is not in the hub."""
+    src = load_sources(spark, folder)
+    return quality.orphan_rows(src.activity(), src.crm_customers)
+
+
+def domain_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the documented lists and ranges, per column."""
+    return quality.domain_violations(load_sources(spark, folder).tables())
+
+
+def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, null, orphan and domain problems per source table."""
+    return quality.data_quality_report(load_sources(spark, folder).tables())
+
+
+def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Split activity tables into valid and quarantined rows; write both; count per reason.
+
+    Valid rows go to ``valid/<table>`` and quarantined rows, with table and
+    reason, to ``quarantine`` in a fresh folder under the warehouse.
+    """
+    src = load_sources(spark, folder)
+    root = f"{warehouse_root(spark)}/quarantine/{new_run_id()}"
+    classified = {}
+    for table, df in src.activity().items():
+        c = quality.classify_rows(table, df, src.crm_customers).checkpoint(eager=True)
+        classified[table] = c
+        rows = quality.expand_copies(c)
+        rows.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{root}/valid/{table}")
+        bad = rows.where(F.col("reason").isNotNull())
+        bad.select(F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*df.columns)).alias("row")).write.mode(
+            "append"
+        ).partitionBy("table_name").parquet(f"{root}/quarantine")
+    return quality.quarantine_counts(classified)
+
+
+# --- reports ----------------------------------------------------------------------
+
+
+def never_active_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub customers with no activity under exactly their id."""
+    src = load_sources(spark, folder)
+    return reports.never_active_customers(src.crm_customers, _frame(src))
+
+
+def pre_signup_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub customers with activity before their signup date."""
+    src = load_sources(spark, folder)
+    return reports.pre_signup_activity(src.crm_customers, _frame(src))
+
+
+def source_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, ids, orphan rows and date range per activity source."""
+    src = load_sources(spark, folder)
+    return reports.source_profile(src.crm_customers, _frame(src))
+
+
+def monthly_active_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct hub customers and their rows per calendar month."""
+    src = load_sources(spark, folder)
+    return reports.monthly_active_customers(src.crm_customers, _frame(src))
+
+
+def monthly_source_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct ids per calendar month and source."""
+    return reports.monthly_source_activity(_frame(load_sources(spark, folder)))
+
+
+def source_combinations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub customers per combination of sources used."""
+    src = load_sources(spark, folder)
+    return reports.source_combinations(src.crm_customers, _frame(src))
+
+
+def tenure_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each signed-up customer's months from signup to T, flagged active or not."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    return reports.tenure_panel(
+        src.crm_customers, activity.monthly_activity(frame), activity.reference_date_value(frame)
+    )
+
+
+def activity_rate_by_tenure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers active at each month of tenure."""
+    return reports.activity_rate_by_tenure(tenure_panel_job(spark, folder))
+
+
+def _scored(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> tuple[Sources, DataFrame]:
+    src = load_sources(spark, folder)
+    return src, lifecycle.scored_customers(src.crm_customers, _frame(src), as_of)
+
+
+def top_customers_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten highest estimated LTVs in each RFM segment."""
+    src = load_sources(spark, folder)
+    return reports.top_customers(lifecycle.ltv_scores(src.crm_customers, _frame(src)), k)
+
+
+def segment_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, LTV and spend per RFM segment."""
+    src = load_sources(spark, folder)
+    return reports.segment_summary(lifecycle.ltv_scores(src.crm_customers, _frame(src)))
+
+
+def tier_summary_job(spark: SparkSession, folder: str, attribute: str = "segment") -> DataFrame:
+    """Customers per churn tier split by one hub attribute."""
+    src = load_sources(spark, folder)
+    scores = lifecycle.churn_risk_scores(src.crm_customers, _frame(src))
+    return reports.tier_summary(scores, src.crm_customers, attribute)
+
+
+def customer_overview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per hub customer."""
+    src, scored = _scored(spark, folder)
+    return reports.customer_overview(src.crm_customers, scored)
+
+
+def segment_tier_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per (RFM segment, churn tier)."""
+    return reports.segment_tier_matrix(_scored(spark, folder)[1])
+
+
+def ltv_at_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """LTV and spend held by each churn tier."""
+    return reports.ltv_at_risk(_scored(spark, folder)[1])
+
+
+def rfm_cell_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and spend per RFM score cell."""
+    src = load_sources(spark, folder)
+    return reports.rfm_cell_counts(lifecycle.ltv_scores(src.crm_customers, _frame(src)))
+
+
+def ltv_by_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
+    """LTV and champions per signup-month cohort."""
+    src = load_sources(spark, folder)
+    return reports.ltv_by_cohort(src.crm_customers, lifecycle.ltv_scores(src.crm_customers, _frame(src)))
+
+
+def churn_watchlist_job(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The most valuable CRITICAL and AT_RISK customers."""
+    return reports.churn_watchlist(_scored(spark, folder)[1], k)
+
+
+def cohort_retention_by_attribute_job(spark: SparkSession, folder: str, attribute: str = "segment") -> DataFrame:
+    """The retention grid computed separately per value of one hub attribute."""
+    src = load_sources(spark, folder)
+    a = reports._check_attribute(attribute)
+    hub = src.crm_customers.withColumn("attribute_value", F.col(a))
+    grid = lifecycle.cohort_retention(hub, _frame(src), by=("attribute_value",))
+    return retention.retention_order(grid, ("attribute_value",))
+
+
+def average_retention_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-weighted retention per month offset over months the data can show."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    grid = lifecycle.cohort_retention(src.crm_customers, frame)
+    return reports.average_retention_curve(grid, activity.reference_date_value(frame))
+
+
+# --- as of a past date --------------------------------------------------------------
+
+#: Default past date of the as-of jobs.
+DEFAULT_AS_OF = dt.date(2025, 6, 30)
+
+
+def ltv_scores_as_of_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The LTV scoring as it stood on ``as_of``."""
+    src = load_sources(spark, folder)
+    return lifecycle.ltv_scores(src.crm_customers, _frame(src), as_of=as_of)
+
+
+def churn_risk_as_of_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The churn tiers as they stood on ``as_of``."""
+    src = load_sources(spark, folder)
+    return lifecycle.churn_risk_scores(src.crm_customers, _frame(src), as_of=as_of)
+
+
+def segment_migration_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers moving between RFM segments from ``as_of`` to T."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    before = lifecycle.ltv_scores(src.crm_customers, frame, as_of=as_of)
+    after = lifecycle.ltv_scores(src.crm_customers, frame)
+    return reports.segment_migration(before, after)
+
+
+def churn_tier_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn tier of every signed-up customer at each month end."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    first = frame.select(F.min("activity_date")).scalar()
+    return history.churn_tier_history(src.crm_customers, frame, first, activity.reference_date_value(frame))
+
+
+def tier_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between churn tiers from one month end to the next."""
+    return history.tier_transitions(churn_tier_history_job(spark, folder))
+
+
+# --- approximate ----------------------------------------------------------------------
+
+
+def approx_monthly_active_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customer ids per calendar month."""
+    frame = _frame(load_sources(spark, folder)).withColumn("month", month_start("activity_date"))
+    return approx.approx_distinct(frame, ["month"], "customer_id", "approx_customers")
+
+
+def approx_rfm_cutoffs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quintile cut-offs of recency, frequency and six-month spend."""
+    src = load_sources(spark, folder)
+    feats = features.rfm_features(lifecycle.hub_feature_table(src.crm_customers, _frame(src)))
+    return approx.quantile_cutoffs(feats, ["recency_days", "frequency_months", "monetary_6mo"])
+
+
+def approx_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention grid with sketched distinct counts of retained customers."""
+    src = load_sources(spark, folder)
+    cohorts = retention.cohort_assignment(src.crm_customers).where(F.col("cohort_month").isNotNull())
+    pairs = activity.monthly_activity(_frame(src)).join(cohorts, "customer_id")
+    pairs = pairs.withColumn("month_offset", month_diff("activity_month", "cohort_month")).where(
+        F.col("month_offset").between(0, retention.MAX_OFFSET)
+    )
+    est = approx.approx_distinct(pairs, ["cohort_month", "month_offset"], "customer_id", "approx_retained")
+    sizes = retention.cohort_sizes(cohorts).where(F.col("cohort_size") >= retention.MIN_COHORT_SIZE)
+    grid = retention.cohort_spine(sizes).join(est, ["cohort_month", "month_offset"], "left")
+    k = F.coalesce(F.col("approx_retained"), F.lit(0.0))
+    return grid.select(
+        "cohort_month",
+        "month_offset",
+        "cohort_size",
+        k.alias("approx_retained"),
+        (k * 100.0 / F.col("cohort_size")).alias("approx_retention_pct"),
+    )
+
+
+# --- loads and writes -----------------------------------------------------------------
+
+
+def bulk_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven delivered tables into fresh typed tables; rows appended per table."""
+    target = f"{warehouse_root(spark)}/loads/{new_run_id()}"
+    return loading.bulk_load(spark, folder, target)
+
+
+def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the seven source tables."""
+    return loading.table_row_counts(load_tables(spark, folder, SCHEMAS))
+
+
+def materialize_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace table customer_activity_unified with the timeline; rows written."""
+    src = load_sources(spark, folder)
+    rows = writer.materialize(activity.unified_activity(src.activity()), warehouse_root(spark), TIMELINE_TABLE)
+    return spark.createDataFrame([(TIMELINE_TABLE, rows)], loading.COUNT_SCHEMA)
+
+
+def keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the hub change feed to the hub, written to a new location and read back."""
+    t = load_tables(spark, folder, ("crm_customers", "crm_customer_updates"))
+    merged = upsert.keyed_upsert(t["crm_customers"], t["crm_customer_updates"])
+    return _publish(spark, merged, "crm_customers_merged")
