@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_diff, month_start
 from custscope.operators import activity, approx, churn, features, history, quality, reports, retention, upsert, value
-from custscope.plans import lifecycle
+from custscope.plans import lifecycle, refresh
 from custscope.sources import loading, writer
 from custscope.sources.schemas import SCHEMAS
-from custscope.sources.storage import new_run_id, warehouse_root
+from custscope.sources.storage import new_run_id, run_folder, warehouse_root
+from custscope.streaming import incremental
+from custscope.streaming import refresh as stream_refresh
 from custscope.sources.tables import Sources, load_sources, load_tables
 
 #: Names of the three published result tables.
@@ -477,3 +479,52 @@ def keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder, ("crm_customers", "crm_customer_updates"))
     merged = upsert.keyed_upsert(t["crm_customers"], t["crm_customer_updates"])
     return _publish(spark, merged, "crm_customers_merged")
+
+
+# --- refresh runs -------------------------------------------------------------------------
+
+
+def lifecycle_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A fresh checkpointed run of the four refresh steps; its checkpoint rows."""
+    return refresh.lifecycle_refresh(spark, load_sources(spark, folder), warehouse_root(spark))
+
+
+def resume_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Resume the newest stopped refresh (or run a fresh one); one row per step."""
+    return refresh.resume_refresh(spark, load_sources(spark, folder), warehouse_root(spark))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def incremental_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered activity files into the daily rollup and return the rollup."""
+    base = run_folder(spark, "incremental_activity")
+    incremental.incremental_activity(spark, incremental.delivered_inputs(folder), f"{base}/rollup", f"{base}/checkpoint")
+    return activity.rollup_output(incremental.read_rollup(spark, f"{base}/rollup"))
+
+
+def streaming_recency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered activity files into first/last activity per customer id."""
+    base = run_folder(spark, "streaming_recency")
+    incremental.streaming_recency(spark, incremental.delivered_inputs(folder), f"{base}/out", f"{base}/checkpoint")
+    return incremental.read_recency(spark, f"{base}/out")
+
+
+def streaming_monthly_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered activity files into the set of active customer months."""
+    base = run_folder(spark, "streaming_monthly_activity")
+    incremental.streaming_monthly_activity(spark, incremental.delivered_inputs(folder), f"{base}/out", f"{base}/checkpoint")
+    return incremental.read_monthly(spark, f"{base}/out")
+
+
+def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the activity files, republishing the three result tables after each batch."""
+    base = run_folder(spark, "incremental_refresh")
+    results = f"{base}/results"
+    src = load_sources(spark, folder)
+    stream_refresh.incremental_refresh(
+        spark, src.crm_customers, incremental.delivered_inputs(folder), f"{base}/rollup", results, f"{base}/checkpoint"
+    )
+    counts = [(t, writer.current_version(spark, results, t)[1]) for t in stream_refresh.RESULT_TABLES]
+    return spark.createDataFrame(counts, loading.COUNT_SCHEMA)
