@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_diff, month_start
-from custscope.operators import activity, approx, churn, features, history, quality, reports, retention, upsert, value
+from custscope.operators import (
+    activity,
+    approx,
+    churn,
+    features,
+    history,
+    quality,
+    reports,
+    retention,
+    survival,
+    upsert,
+    value,
+)
 from custscope.plans import lifecycle, refresh
 from custscope.sources import loading, writer
 from custscope.sources.schemas import SCHEMAS
@@ -528,3 +540,15 @@ def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     counts = [(t, writer.current_version(spark, results, t)[1]) for t in stream_refresh.RESULT_TABLES]
     return spark.createDataFrame(counts, loading.COUNT_SCHEMA)
+
+
+def survival_ltv_horizon_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier remaining-lifetime horizons per RFM segment and the LTV they imply."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    t = activity.reference_date_value(frame)
+    p = survival.past_date(t)
+    past = lifecycle.ltv_scores(src.crm_customers, frame, as_of=p)
+    current = lifecycle.ltv_scores(src.crm_customers, frame)
+    last = frame.groupBy("customer_id").agg(F.max("activity_date").alias("last_activity_date"))
+    return survival.fitted_horizons(past, current, last, t, p)

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from custscope.operators import activity, churn, features, retention, value
 
 
-def reference(frame: DataFrame, as_of: dt.date | None = None) -> tuple[DataFrame, Column]:
+def reference(frame: DataFrame, as_of: dt.date | Column | None = None) -> tuple[DataFrame, Column]:
     """The frame to score and its reference date T."""
     if as_of is None:
         return frame, activity.reference_date_value(frame)
-    t = F.lit(as_of).cast("date")
+    t = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("date")
     return activity.as_of_frame(frame, t), t
 
 
-def hub_feature_table(customers: DataFrame, frame: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def hub_feature_table(customers: DataFrame, frame: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
     """One feature row per hub customer from one shared aggregate."""
     scored, t = reference(frame, as_of)
     return features.hub_features(customers, features.customer_features(scored, t))
@@ -39,7 +39,7 @@ def segmented(hub: DataFrame, distributed: bool = True) -> DataFrame:
 def ltv_scores(
     customers: DataFrame,
     frame: DataFrame,
-    as_of: dt.date | None = None,
+    as_of: dt.date | Column | None = None,
     distributed: bool = True,
     horizons: dict[str, int] | None = None,
 ) -> DataFrame:
@@ -48,7 +48,7 @@ def ltv_scores(
     return value.ltv_table(segmented(hub, distributed), horizons)
 
 
-def churn_risk_scores(customers: DataFrame, frame: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def churn_risk_scores(customers: DataFrame, frame: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
     """Churn periods, change and tier for every hub customer."""
     return churn.churn_table(hub_feature_table(customers, frame, as_of))
 
@@ -59,7 +59,7 @@ def cohort_retention(customers: DataFrame, frame: DataFrame, by: tuple[str, ...]
 
 
 def scored_customers(
-    customers: DataFrame, frame: DataFrame, as_of: dt.date | None = None, distributed: bool = True
+    customers: DataFrame, frame: DataFrame, as_of: dt.date | Column | None = None, distributed: bool = True
 ) -> DataFrame:
     """Hub features with LTV and churn columns together, from one reference date."""
     hub = hub_feature_table(customers, frame, as_of)
