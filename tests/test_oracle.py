@@ -1,0 +1,33 @@
+"""Every job with a DuckDB statement returns the same rows as the statement.
+
+The statements ship with the package (one file per job) and state each result
+independently in SQL over the delivered tables.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from custscope.plans import jobs
+from custscope.plans import sql as reference_sql
+from tests.helpers import assert_same_bag, duckdb_over
+
+NAMES = reference_sql.available()
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {f: duckdb_over(data_root / f) for f in FOLDERS}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, data_root, connections, name, folder):
+    job = getattr(jobs, f"{name}_job")
+    expected = connections[folder].execute(reference_sql.load(name)).df()
+    assert_same_bag(job(spark, str(data_root / folder)), expected)
+
+
+def test_every_statement_has_a_job():
+    assert all(hasattr(jobs, f"{n}_job") for n in NAMES)
