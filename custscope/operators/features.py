@@ -5,8 +5,13 @@ periods are all computed in a single grouped aggregation keyed by
 ``customer_id``.  The reference date T enters as a scalar subquery, so the
 window bounds are constants at run time and the aggregation is one shuffle
 with map-side partial aggregation; a very heavy customer reaches the shuffle
-as one partial row per map task.  The distinct months and sources are
-collected as sets, which are bounded (at most seven months and five sources).
+as one partial row per map task.
+
+Distinct months and distinct sources are counted as bitmasks (``bit_or`` of
+one bit per month offset or source tag, then ``bit_count``): the window holds
+at most seven calendar months and there are five tags, so the aggregation
+buffer is a few fixed-width columns and stays in Spark's generated hash
+aggregate instead of collecting sets.
 """
 
 from __future__ import annotations
@@ -14,9 +19,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custscope.functions.dates import month_start
+from custscope.functions.dates import month_diff, month_start
 from custscope.functions.rounding import MONEY
-from custscope.operators.activity import window_bounds
+from custscope.operators.activity import SOURCE_TAGS, window_bounds
+
+
+def source_bit(source: Column) -> Column:
+    """One bit per timeline tag (bit i for the i-th tag of ``SOURCE_TAGS``)."""
+    index = F.array_position(F.array(*[F.lit(t) for t in SOURCE_TAGS]), source)
+    return F.when(index > 0, F.call_function("shiftleft", F.lit(1).cast("long"), (index - 1).cast("int")))
+
+
+def month_bit(d: Column, window_start: Column) -> Column:
+    """One bit per calendar month from the month of ``window_start`` (offsets 0 to 62)."""
+    offset = month_diff(month_start(d), month_start(window_start))
+    return F.when(offset.between(0, 62), F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int")))
 
 
 def customer_features(frame: DataFrame, ref_date: Column) -> DataFrame:
@@ -35,11 +52,11 @@ def customer_features(frame: DataFrame, ref_date: Column) -> DataFrame:
         F.min(d).alias("first_activity_date"),
         F.max(d).alias("last_activity_date"),
         F.sum("n_rows").alias("n_rows"),
-        F.size(F.collect_set(F.when(in_value_window, month_start(d)))).alias("_months"),
+        F.bit_or(F.when(in_value_window, month_bit(d, six))).alias("_months"),
         F.sum(F.when(in_value_window & (F.col("source") == "transaction"), F.col("spend"))).alias(
             "monetary_6mo"
         ),
-        F.size(F.collect_set("source")).alias("_sources"),
+        F.bit_or(source_bit(F.col("source"))).alias("_sources"),
         F.sum(F.when(d.between(three, t), F.col("n_rows")).otherwise(0)).alias("last_3mo_activity"),
         F.sum(F.when(d.between(six, three), F.col("n_rows")).otherwise(0)).alias("prior_3mo_activity"),
     )
@@ -49,9 +66,9 @@ def customer_features(frame: DataFrame, ref_date: Column) -> DataFrame:
         "last_activity_date",
         F.datediff(t, F.col("last_activity_date")).cast("long").alias("recency_days"),
         F.col("n_rows").cast("long").alias("n_rows"),
-        F.col("_months").cast("long").alias("frequency_months"),
+        F.coalesce(F.bit_count("_months"), F.lit(0)).cast("long").alias("frequency_months"),
         F.col("monetary_6mo").cast(MONEY).alias("monetary_6mo"),
-        F.col("_sources").cast("long").alias("source_diversity"),
+        F.coalesce(F.bit_count("_sources"), F.lit(0)).cast("long").alias("source_diversity"),
         F.col("last_3mo_activity").cast("long").alias("last_3mo_activity"),
         F.col("prior_3mo_activity").cast("long").alias("prior_3mo_activity"),
     )
@@ -95,7 +112,7 @@ def monetary(frame: DataFrame, ref_date: Column) -> DataFrame:
 def source_diversity(frame: DataFrame) -> DataFrame:
     """Distinct source tags each customer id ever used (1 to 5)."""
     return frame.groupBy("customer_id").agg(
-        F.size(F.collect_set("source")).cast("long").alias("source_diversity")
+        F.bit_count(F.bit_or(source_bit(F.col("source")))).cast("long").alias("source_diversity")
     )
 
 

@@ -58,10 +58,13 @@ def rfm_scores(features: DataFrame, distributed: bool = True) -> DataFrame:
     ``frequency_months`` and ``monetary_6mo``.  ``distributed=False`` uses
     Spark's ``ntile`` window on one partition instead (same result).
     """
-    tile = ranking.ntile if distributed else ranking.window_ntile
-    s = tile(features, "recency_days", "_r_tile", tiles=TILES, nulls_first=True)
-    s = tile(s, "frequency_months", "f_score", tiles=TILES)
-    s = tile(s, "monetary_6mo", "m_score", tiles=TILES)
+    specs = [("recency_days", "_r_tile", True), ("frequency_months", "f_score", True), ("monetary_6mo", "m_score", True)]
+    if distributed:
+        s = ranking.ntile_columns(features, specs, tiles=TILES)
+    else:
+        s = features
+        for value_col, out_col, nulls_first in specs:
+            s = ranking.window_ntile(s, value_col, out_col, tiles=TILES, nulls_first=nulls_first)
     s = s.withColumn("r_score", (F.lit(TILES + 1) - F.col("_r_tile")).cast("long")).drop("_r_tile")
     return s.withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("long"))
 

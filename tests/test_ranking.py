@@ -46,11 +46,29 @@ def test_ties_are_split_by_id(spark):
     assert [r["t"] for r in got] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
-def test_no_single_partition_window_over_rows(spark):
+def test_rank_based_tiles_agree(spark):
+    rnd = random.Random(7)
+    df = _frame(spark, [rnd.choice([None, 0, 1, 2, rnd.randint(0, 50)]) for _ in range(97)])
+    a = ranking.ntile(df, "v", "t").select("customer_id", "t")
+    b = ranking.ntile_by_rank(df, "v", "t").select("customer_id", "t")
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_several_metrics_in_one_sort(spark):
+    rnd = random.Random(3)
+    rows = [(f"id{i:04d}", rnd.choice([None, 1, 2, 3]), rnd.randint(0, 9), float(rnd.choice([0, 0, 1.5, 2.25, 7]))) for i in range(141)]
+    df = spark.createDataFrame(rows, "customer_id string, a bigint, b bigint, c double")
+    specs = [("a", "ta", True), ("b", "tb", False), ("c", "tc", True)]
+    got = ranking.ntile_columns(df, specs).select("customer_id", "ta", "tb", "tc")
+    exp = df
+    for value, out, nulls_first in specs:
+        exp = ranking.window_ntile(exp, value, out, nulls_first=nulls_first)
+    assert sorted(got.collect()) == sorted(exp.select("customer_id", "ta", "tb", "tc").collect())
+
+
+def test_no_window_over_customer_rows(spark):
     df = _frame(spark, list(range(50)))
     out = ranking.ntile(df, "v", "t")
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "ntile" not in plan.lower()
-    # The only global window runs over the per-range counts, which the plan broadcasts.
-    assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
+    assert "Window" not in plan and "ntile" not in plan.lower()
     assert out.where(F.col("t").isNull()).count() == 0
