@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_diff, month_start
@@ -244,22 +244,26 @@ def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split activity tables into valid and quarantined rows; write both; count per reason.
 
-    Valid rows go to ``valid/<table>`` and quarantined rows, with table and
-    reason, to ``quarantine`` in a fresh folder under the warehouse.
+    Each table is written once to a fresh folder under the warehouse,
+    partitioned by ``status`` (``valid`` or ``quarantined``); quarantined rows
+    carry their ``reason``.  Counts are observed on that same write, so they
+    describe exactly the rows written.
     """
     src = load_sources(spark, folder)
     root = f"{warehouse_root(spark)}/quarantine/{new_run_id()}"
-    classified = {}
+    counts = []
     for table, df in src.activity().items():
-        c = quality.classify_rows(table, df, src.crm_customers).checkpoint(eager=True)
-        classified[table] = c
-        rows = quality.expand_copies(c)
-        rows.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{root}/valid/{table}")
-        bad = rows.where(F.col("reason").isNotNull())
-        bad.select(F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*df.columns)).alias("row")).write.mode(
-            "append"
-        ).partitionBy("table_name").parquet(f"{root}/quarantine")
-    return quality.quarantine_counts(classified)
+        classified = quality.classify_rows(table, df, src.crm_customers)
+        rows = quality.expand_copies(classified)
+        reason = F.coalesce(F.col("reason"), F.lit("valid"))
+        obs = Observation(f"quarantine_{table}")
+        observed = rows.observe(
+            obs, *[F.count_if(reason == r).alias(r) for r in quality.QUARANTINE_REASONS]
+        )
+        status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+        observed.withColumn("status", status).write.partitionBy("status").parquet(f"{root}/{table}")
+        counts += [(table, r, int(n)) for r, n in obs.get.items() if n]
+    return spark.createDataFrame(counts, "table_name string, reason string, n_rows bigint")
 
 
 # --- reports ----------------------------------------------------------------------
