@@ -245,3 +245,29 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     return b.join(a, "customer_id").groupBy("from_segment", "to_segment").agg(
         F.count("*").cast("long").alias("customers")
     )
+
+
+#: Months without activity that make the next active month a reactivation.
+LAPSE_MONTHS = 3
+
+
+def reactivated_customers(customers: DataFrame, monthly: DataFrame, lapse_months: int = LAPSE_MONTHS) -> DataFrame:
+    """Hub customers who came back after ``lapse_months`` or more calendar months without activity.
+
+    For each hub customer (id matched exactly) the active months are taken in
+    order; the gap before an active month is the number of inactive months
+    since the previous one.  One row per customer with at least one gap of
+    ``lapse_months`` or more: ``reactivations`` (such gaps), ``longest_gap_months``
+    and ``last_return_month`` (the latest month ending such a gap).  Rows per
+    customer are bounded by the number of months.
+    """
+    active = monthly.join(_hub_ids(customers), "customer_id").select("customer_id", "activity_month")
+    prev = F.lag("activity_month").over(Window.partitionBy("customer_id").orderBy("activity_month"))
+    gaps = active.select(
+        "customer_id", "activity_month", (month_diff("activity_month", prev) - 1).alias("gap")
+    ).where(F.col("gap") >= lapse_months)
+    return gaps.groupBy("customer_id").agg(
+        F.count("*").cast("long").alias("reactivations"),
+        F.max("gap").cast("long").alias("longest_gap_months"),
+        F.max("activity_month").alias("last_return_month"),
+    )

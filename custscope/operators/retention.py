@@ -125,3 +125,48 @@ def cohort_retention(
 def retention_order(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sort a grid by cohort month and offset."""
     return df.orderBy(*by, "cohort_month", "month_offset")
+
+
+def cohort_revenue_retention(
+    customers: DataFrame,
+    frame: DataFrame,
+    max_offset: int = MAX_OFFSET,
+    min_size: int = MIN_COHORT_SIZE,
+) -> DataFrame:
+    """Spend of each kept signup cohort in each of the 13 calendar months from signup.
+
+    ``revenue`` sums the cohort customers' purchase amounts (rounded to cents,
+    refunds with their sign) dated in the month ``month_offset`` months after
+    the cohort month; ``purchasers`` counts cohort customers with a purchase
+    row that month.  ``revenue_per_customer`` divides by the cohort size
+    (2 decimals) and ``revenue_retention_pct`` relates the month to the signup
+    month (1 decimal, null when the signup month's revenue is not positive).
+    Rounding is exact, half away from zero.  Spend is summed per customer and
+    month before meeting the hub, so a heavy buyer is one row per month.
+    """
+    cohorts = cohort_assignment(customers).where(F.col("cohort_month").isNotNull())
+    sizes = cohort_sizes(cohorts).where(F.col("cohort_size") >= min_size)
+    spend = (
+        frame.where(F.col("source") == "transaction")
+        .groupBy("customer_id", month_start("activity_date").alias("month"))
+        .agg(F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"))
+    )
+    per = spend.join(cohorts, "customer_id").select(
+        "cohort_month", month_diff("month", "cohort_month").alias("month_offset"), "spend"
+    )
+    per = per.where(F.col("month_offset").between(0, max_offset)).groupBy("cohort_month", "month_offset").agg(
+        F.sum("spend").alias("_revenue"), F.count("*").cast("long").alias("purchasers")
+    )
+    grid = cohort_spine(sizes, max_offset).join(per, ["cohort_month", "month_offset"], "left")
+    cents = (F.coalesce(F.col("_revenue"), F.lit(0)) * 100).cast("long")
+    first = F.first(cents).over(Window.partitionBy("cohort_month").orderBy("month_offset"))
+    retention = F.when(first > 0, round_half_away(cents * 1000, first).cast("double") / 10.0)
+    return grid.select(
+        "cohort_month",
+        "cohort_size",
+        "month_offset",
+        F.coalesce(F.col("purchasers"), F.lit(0).cast("long")).alias("purchasers"),
+        (cents.cast("double") / 100.0).alias("revenue"),
+        (round_half_away(cents, F.col("cohort_size")).cast("double") / 100.0).alias("revenue_per_customer"),
+        retention.alias("revenue_retention_pct"),
+    )

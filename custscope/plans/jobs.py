@@ -556,3 +556,16 @@ def survival_ltv_horizon_job(spark: SparkSession, folder: str) -> DataFrame:
     current = lifecycle.ltv_scores(src.crm_customers, frame)
     last = frame.groupBy("customer_id").agg(F.max("activity_date").alias("last_activity_date"))
     return survival.fitted_horizons(past, current, last, t, p)
+
+
+def cohort_revenue_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per kept signup cohort and month offset, relative to the signup month."""
+    src = load_sources(spark, folder)
+    grid = retention.cohort_revenue_retention(src.crm_customers, _frame(src))
+    return retention.retention_order(grid)
+
+
+def reactivated_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub customers who returned after three or more inactive months."""
+    src = load_sources(spark, folder)
+    return reports.reactivated_customers(src.crm_customers, activity.monthly_activity(_frame(src)))
