@@ -45,9 +45,9 @@ def _frame(src: Sources) -> DataFrame:
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    root = warehouse_root(spark)
-    writer.materialize(df, root, name)
-    return writer.read_current(spark, root, name)
+    """Publish ``df`` as table ``name`` and return the contents just committed."""
+    path, _ = writer.publish(df, warehouse_root(spark), name)
+    return spark.read.parquet(path)
 
 
 # --- timeline -----------------------------------------------------------------

@@ -50,11 +50,16 @@ def commit_version(spark: SparkSession, root: str, name: str, path: str, rows: i
     record.coalesce(1).write.mode("append").parquet(_commits_path(root, name))
 
 
-def materialize(df: DataFrame, root: str, name: str) -> int:
-    """Replace table ``name`` under ``root`` with ``df``; return the number of rows written."""
+def publish(df: DataFrame, root: str, name: str) -> tuple[str, int]:
+    """Replace table ``name`` under ``root`` with ``df``; return the new version's path and row count."""
     path, rows = write_version(df, root, name)
     commit_version(df.sparkSession, root, name, path, rows)
-    return rows
+    return path, rows
+
+
+def materialize(df: DataFrame, root: str, name: str) -> int:
+    """Replace table ``name`` under ``root`` with ``df``; return the number of rows written."""
+    return publish(df, root, name)[1]
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
