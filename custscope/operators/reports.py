@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from custscope.functions.dates import month_diff, month_start
 from custscope.functions.rounding import round_ratio
 from custscope.operators import churn, value
+from custscope.operators.activity import SOURCE_TAGS
+from custscope.operators.features import source_bit
 from custscope.operators.retention import cohort_assignment
 
 #: Hub attributes a report may be split by.
@@ -89,11 +91,16 @@ def monthly_source_activity(frame: DataFrame) -> DataFrame:
 
 def source_combinations(customers: DataFrame, frame: DataFrame) -> DataFrame:
     """Hub customers per set of sources used, written as sorted tags joined by '+'."""
-    sets = frame.groupBy("customer_id").agg(F.array_sort(F.collect_set("source")).alias("tags"))
+    sets = frame.groupBy("customer_id").agg(F.bit_or(source_bit(F.col("source"))).alias("_bits"))
     hub = sets.join(_hub_ids(customers), "customer_id")
-    return hub.groupBy(F.concat_ws("+", "tags").alias("sources"), F.size("tags").cast("long").alias("n_sources")).agg(
-        F.count("*").cast("long").alias("customers")
-    )
+    # Tags whose bit is set, in alphabetical order.
+    tags = [
+        F.when(F.col("_bits").bitwiseAND(F.lit(1 << SOURCE_TAGS.index(t))) != 0, F.lit(t))
+        for t in sorted(SOURCE_TAGS)
+    ]
+    return hub.groupBy(
+        F.concat_ws("+", *tags).alias("sources"), F.bit_count("_bits").cast("long").alias("n_sources")
+    ).agg(F.count("*").cast("long").alias("customers"))
 
 
 def tenure_panel(customers: DataFrame, monthly: DataFrame, ref_date: Column) -> DataFrame:
