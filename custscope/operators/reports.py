@@ -133,11 +133,21 @@ def activity_rate_by_tenure(panel: DataFrame) -> DataFrame:
     return g.withColumn("active_pct", round_ratio(F.col("active_customers") * 100, F.col("customers"), 1))
 
 
-def top_customers(ltv: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest estimated LTVs per segment, ties by customer id, ranked 1..k."""
-    w = Window.partitionBy("rfm_segment").orderBy(F.col("estimated_ltv_inr").desc(), F.col("customer_id").asc())
+def top_customers(ltv: DataFrame, k: int = 10, per: str | None = "rfm_segment") -> DataFrame:
+    """The ``k`` highest estimated LTVs per value of ``per`` (or overall when None), ranked 1..k.
+
+    Ties are broken by customer id.  Per group, Spark keeps only the top rows
+    of each map task before the shuffle; overall, it takes an ordered top-k.
+    """
+    order = [F.col("estimated_ltv_inr").desc(), F.col("customer_id").asc()]
+    cols = ["rank", "customer_id", "estimated_ltv_inr", "monetary_6mo_inr"]
+    if per is None:
+        top = ltv.orderBy(*order).limit(k)
+        # At most k rows remain, so one ordered window over them is cheap.
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")).select(*cols)
+    w = Window.partitionBy(per).orderBy(*order)
     ranked = ltv.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
-    return ranked.select("rfm_segment", "rank", "customer_id", "estimated_ltv_inr", "monetary_6mo_inr")
+    return ranked.select(per, *cols)
 
 
 def segment_summary(ltv: DataFrame) -> DataFrame:
@@ -150,11 +160,14 @@ def segment_summary(ltv: DataFrame) -> DataFrame:
     )
 
 
-def tier_summary(churn_scores: DataFrame, customers: DataFrame, attribute: str = "segment") -> DataFrame:
-    """Customers per churn tier and value of one hub attribute, with the tier's total."""
-    a = _check_attribute(attribute)
+def tier_summary(churn_scores: DataFrame, customers: DataFrame, attribute: str | None = "segment") -> DataFrame:
+    """Customers per churn tier and value of one hub attribute, with the tier's total.
+
+    With ``attribute=None`` the tiers are not split and ``attribute_value`` is null.
+    """
+    value_col = F.col(_check_attribute(attribute)) if attribute else F.lit(None).cast("string")
     j = churn_scores.select("customer_id", "churn_risk_tier").join(
-        customers.select("customer_id", F.col(a).alias("attribute_value")), "customer_id"
+        customers.select("customer_id", value_col.alias("attribute_value")), "customer_id"
     )
     g = j.groupBy("churn_risk_tier", "attribute_value").agg(F.count("*").cast("long").alias("customers"))
     return g.withColumn(

@@ -27,7 +27,7 @@ from custscope.operators import (
     value,
 )
 from custscope.plans import lifecycle, refresh
-from custscope.sources import loading, writer
+from custscope.sources import loading, tables, writer
 from custscope.sources.schemas import SCHEMAS
 from custscope.sources.storage import new_run_id, run_folder, warehouse_root
 from custscope.streaming import incremental
@@ -50,6 +50,45 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# --- typed scans ----------------------------------------------------------------
+
+
+def scan_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer hub read with its declared schema."""
+    return tables.scan_customers(spark, tables.table_path(folder, "crm_customers"))
+
+
+def scan_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases read with their declared schema."""
+    return tables.scan_transactions(spark, tables.table_path(folder, "transactions"))
+
+
+def scan_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Product events read with their declared schema."""
+    return tables.scan_events(spark, tables.table_path(folder, "product_events"))
+
+
+def scan_web_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Web sessions read with their declared schema."""
+    return tables.scan_web_sessions(spark, tables.table_path(folder, "web_sessions"))
+
+
+def scan_social_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Social engagement read with its declared schema."""
+    return tables.scan_social(spark, tables.table_path(folder, "social_engagement"))
+
+
+def scan_support_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Support contacts read with their declared schema."""
+    return tables.scan_support(spark, tables.table_path(folder, "support_interactions"))
+
+
+def activity_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the timeline and monthly views; return the monthly view as SQL reads it."""
+    unified_activity_job(spark, folder)
+    return spark.sql("SELECT customer_id, activity_month FROM customer_monthly_activity")
+
+
 # --- timeline -----------------------------------------------------------------
 
 
