@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from custscope.plans import jobs
-from custscope.plans import sql as reference_sql
+from custscope.plans import sql as statements
 from tests.helpers import assert_same_bag, duckdb_over
 
-NAMES = reference_sql.available()
+NAMES = statements.available()
 FOLDERS = ["sf0.001", "odd"]
 
 
@@ -23,9 +23,9 @@ def connections(data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, connections, name, folder):
+def test_job_matches_its_statement(spark, data_root, connections, name, folder):
     job = getattr(jobs, f"{name}_job")
-    expected = connections[folder].execute(reference_sql.load(name)).df()
+    expected = connections[folder].execute(statements.load(name)).df()
     assert_same_bag(job(spark, str(data_root / folder)), expected)
 
 
