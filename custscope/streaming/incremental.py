@@ -104,6 +104,7 @@ def incremental_activity(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
+    once: bool = True,
 ) -> None:
     """Fold newly arrived activity files into the daily rollup under ``target``.
 
@@ -117,7 +118,7 @@ def incremental_activity(
         if after_batch:
             after_batch(batch_id)
 
-    run(activity_stream(spark, inputs, max_files_per_trigger), batch, checkpoint)
+    run(activity_stream(spark, inputs, max_files_per_trigger), batch, checkpoint, once=once)
 
 
 def read_rollup(spark: SparkSession, target: str) -> DataFrame:
@@ -139,6 +140,7 @@ def streaming_recency(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    once: bool = True,
 ) -> None:
     """Maintain first and last activity date and row count per customer id.
 
@@ -152,7 +154,7 @@ def streaming_recency(
         F.max("activity_date").alias("last_activity_date"),
         F.sum("n_rows").cast("long").alias("n_rows"),
     )
-    run(agg, lambda df, batch_id: write_part(df, target, batch_id), checkpoint, output_mode="update")
+    run(agg, lambda df, batch_id: write_part(df, target, batch_id), checkpoint, output_mode="update", once=once)
 
 
 def read_recency(spark: SparkSession, target: str) -> DataFrame:
@@ -175,6 +177,7 @@ def streaming_monthly_activity(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    once: bool = True,
 ) -> None:
     """Maintain the set of active (customer_id, month) pairs.
 
@@ -185,7 +188,7 @@ def streaming_monthly_activity(
     pairs = frame.select("customer_id", month_start("activity_date").alias("activity_month")).dropDuplicates(
         ["customer_id", "activity_month"]
     )
-    run(pairs, lambda df, batch_id: write_part(df, target, batch_id), checkpoint)
+    run(pairs, lambda df, batch_id: write_part(df, target, batch_id), checkpoint, once=once)
 
 
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:

@@ -41,6 +41,7 @@ def incremental_refresh(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
+    once: bool = True,
 ) -> None:
     """Fold arrived files into the rollup and republish the result tables after each batch."""
 
@@ -49,4 +50,4 @@ def incremental_refresh(
         if after_batch:
             after_batch(batch_id)
 
-    incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore)
+    incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore, once)
