@@ -10,6 +10,12 @@ overwritten when a batch is replayed after a crash; readers combine the
 parts.  This makes every write idempotent without a transactional sink, and
 no watermark is needed: rows arriving months late are folded in like any
 other, and nothing expires.
+
+Every ``compact_every`` batches the parts are folded into one compacted
+version, published with :mod:`custscope.sources.writer` and tagged with the
+last batch id it holds; readers then combine the compacted version with the
+later parts only.  Compaction runs inside the batch, so no part is being
+written meanwhile, and a replayed batch recompacts to the same contents.
 """
 
 from __future__ import annotations
@@ -24,9 +30,11 @@ from pyspark.sql import functions as F
 from custscope.functions.dates import month_start
 from custscope.functions.rounding import MONEY
 from custscope.operators import activity
+from custscope.sources import writer
 from custscope.sources.schemas import ACTIVITY_SOURCES, SCHEMAS
 
 PARTS = "parts"
+COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -75,8 +83,44 @@ def write_part(df: DataFrame, target: str, batch_id: int) -> None:
 
 
 def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All batch parts written so far under ``target``, with their ``batch_id``."""
-    return spark.read.schema(schema + ", batch_id bigint").parquet(f"{target.rstrip('/')}/{PARTS}")
+    """Everything written so far under ``target`` with the ``batch_id`` that wrote it.
+
+    The newest compacted version (its rows tagged with the last batch it
+    holds) is combined with the parts of later batches.
+    """
+    full = schema + ", batch_id bigint"
+    parts = spark.read.schema(full).parquet(f"{target.rstrip('/')}/{PARTS}")
+    found = writer.current_version(spark, target, COMPACTED)
+    if found is None:
+        return parts
+    compacted = spark.read.schema(full).parquet(found[0])
+    upto = compacted.select(F.max("batch_id")).scalar()
+    return compacted.unionByName(parts.where(F.col("batch_id") > upto))
+
+
+def compact(spark: SparkSession, target: str, schema: str, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Fold everything up to ``batch_id`` into one compacted version tagged with it."""
+    state = combine(read_parts(spark, target, schema).where(F.col("batch_id") <= batch_id))
+    writer.materialize(state.withColumn("batch_id", F.lit(batch_id).cast("long")), target, COMPACTED)
+
+
+def _batch_writer(
+    spark: SparkSession,
+    target: str,
+    schema: str,
+    combine: Callable[[DataFrame], DataFrame],
+    compact_every: int | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
+    after_batch: Callable[[int], None] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_part(prepare(df), target, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, target, schema, combine, batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
+    return batch
 
 
 def run(
@@ -105,6 +149,7 @@ def incremental_activity(
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> None:
     """Fold newly arrived activity files into the daily rollup under ``target``.
 
@@ -113,22 +158,21 @@ def incremental_activity(
     called with the batch id once its part is written.
     """
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_part(activity.daily_rollup(df), target, batch_id)
-        if after_batch:
-            after_batch(batch_id)
-
+    batch = _batch_writer(spark, target, ROLLUP_SCHEMA, _sum_rollup, compact_every, activity.daily_rollup, after_batch)
     run(activity_stream(spark, inputs, max_files_per_trigger), batch, checkpoint, once=once)
 
 
-def read_rollup(spark: SparkSession, target: str) -> DataFrame:
-    """The daily rollup of everything folded in so far, as an activity frame."""
-    parts = read_parts(spark, target, ROLLUP_SCHEMA)
+def _sum_rollup(parts: DataFrame) -> DataFrame:
     return parts.groupBy("customer_id", "activity_date", "source").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("spend").cast(MONEY).alias("spend")
     )
 
 
+def read_rollup(spark: SparkSession, target: str) -> DataFrame:
+    """The daily rollup of everything folded in so far, as an activity frame."""
+    return _sum_rollup(read_parts(spark, target, ROLLUP_SCHEMA))
+
+
 # --- first and last activity per customer ----------------------------------------------
 
 RECENCY_SCHEMA = "customer_id string, first_activity_date date, last_activity_date date, n_rows bigint"
@@ -141,6 +185,7 @@ def streaming_recency(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> None:
     """Maintain first and last activity date and row count per customer id.
 
@@ -154,18 +199,22 @@ def streaming_recency(
         F.max("activity_date").alias("last_activity_date"),
         F.sum("n_rows").cast("long").alias("n_rows"),
     )
-    run(agg, lambda df, batch_id: write_part(df, target, batch_id), checkpoint, output_mode="update", once=once)
+    batch = _batch_writer(spark, target, RECENCY_SCHEMA, _latest_state, compact_every)
+    run(agg, batch, checkpoint, output_mode="update", once=once)
 
 
-def read_recency(spark: SparkSession, target: str) -> DataFrame:
-    """The newest state row of every customer id."""
-    parts = read_parts(spark, target, RECENCY_SCHEMA)
+def _latest_state(parts: DataFrame) -> DataFrame:
     latest = parts.groupBy("customer_id").agg(
         F.max_by(F.struct("first_activity_date", "last_activity_date", "n_rows"), "batch_id").alias("s")
     )
     return latest.select("customer_id", "s.*")
 
 
+def read_recency(spark: SparkSession, target: str) -> DataFrame:
+    """The newest state row of every customer id."""
+    return _latest_state(read_parts(spark, target, RECENCY_SCHEMA))
+
+
 # --- active customer months --------------------------------------------------------------
 
 MONTHLY_SCHEMA = "customer_id string, activity_month date"
@@ -178,6 +227,7 @@ def streaming_monthly_activity(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> None:
     """Maintain the set of active (customer_id, month) pairs.
 
@@ -188,7 +238,8 @@ def streaming_monthly_activity(
     pairs = frame.select("customer_id", month_start("activity_date").alias("activity_month")).dropDuplicates(
         ["customer_id", "activity_month"]
     )
-    run(pairs, lambda df, batch_id: write_part(df, target, batch_id), checkpoint, once=once)
+    batch = _batch_writer(spark, target, MONTHLY_SCHEMA, lambda parts: parts.drop("batch_id"), compact_every)
+    run(pairs, batch, checkpoint, once=once)
 
 
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:

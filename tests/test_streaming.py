@@ -146,3 +146,29 @@ def test_rollup_frame_scores_like_the_timeline(spark, delivered):
     a = features.customer_features(frame, t)
     b = features.customer_features(rolled, t)
     assert_same_bag(a, b.toPandas())
+
+
+def test_compaction_keeps_results(spark, delivered, split_files, scratch):
+    root = scratch / "stream-compact"
+    deliver(split_files, root / "in", range(0, PARTS))
+    inputs = incremental.table_folder_inputs(str(root / "in"))
+    frame = batch_frame(spark, delivered)
+
+    target = str(root / "rollup")
+    incremental.incremental_activity(spark, inputs, target, str(root / "c1"), max_files_per_trigger=1, compact_every=2)
+    assert writer.current_version(spark, target, incremental.COMPACTED) is not None
+    got = activity.rollup_output(incremental.read_rollup(spark, target))
+    assert_same_bag(got, activity.rollup_output(activity.daily_rollup(frame)).toPandas())
+
+    target = str(root / "recency")
+    incremental.streaming_recency(spark, inputs, target, str(root / "c2"), max_files_per_trigger=1, compact_every=2)
+    expected = frame.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("activity_date").alias("first_activity_date"),
+        F.max("activity_date").alias("last_activity_date"),
+        F.count("*").alias("n_rows"),
+    )
+    assert_same_bag(incremental.read_recency(spark, target), expected.toPandas())
+
+    target = str(root / "monthly")
+    incremental.streaming_monthly_activity(spark, inputs, target, str(root / "c3"), max_files_per_trigger=1, compact_every=2)
+    assert_same_bag(incremental.read_monthly(spark, target), activity.monthly_activity(frame).toPandas())
