@@ -44,8 +44,12 @@ def round_ratio(num: Column, den: Column, places: int = 1) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Amount rounded half away from zero to cents, as an exact decimal."""
-    return amount.cast(DecimalType(18, 2)).cast(MONEY)
+    """Amount rounded half away from zero to cents, as an exact decimal.
+
+    A value that no decimal can hold (NaN, infinite) becomes null, so it is
+    skipped like a missing amount instead of failing the job.
+    """
+    return amount.try_cast(MONEY)
 
 
 def cents(money: Column) -> Column:

@@ -1,7 +1,7 @@
 -- Percent change between the churn periods.
 WITH timeline AS (
     SELECT customer_id, transaction_date AS activity_date, 'transaction' AS source,
-           CAST(amount AS DECIMAL(18, 2)) AS spend
+           TRY_CAST(amount AS DECIMAL(38, 2)) AS spend
     FROM transactions
     UNION ALL SELECT customer_id, CAST(event_timestamp AS DATE), 'event', NULL FROM product_events
     UNION ALL SELECT customer_id, session_date, 'web_session', NULL FROM web_sessions

@@ -1,7 +1,7 @@
 -- Spend per kept signup cohort (5+ customers) and month offset 0..12, relative to the signup month.
 WITH spend AS (
     SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
-           COALESCE(sum(CAST(amount AS DECIMAL(18, 2))), 0) AS spend
+           COALESCE(sum(TRY_CAST(amount AS DECIMAL(38, 2))), 0) AS spend
     FROM transactions
     GROUP BY 1, 2
 ),

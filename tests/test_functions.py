@@ -65,3 +65,13 @@ def test_round_ratio_is_exact_half_away_from_zero(spark, num, den, places, expec
     assert got == expected
     if got == 0.0:
         assert str(got) == "0.0"
+
+
+def test_to_cents_rounds_half_away_and_nulls_impossible_values(spark):
+    from decimal import Decimal
+
+    from custscope.functions.rounding import to_cents
+
+    df = spark.createDataFrame([(1.005,), (-2.675,), (12.344999,), (float("nan"),), (None,)], "a double")
+    got = [r["c"] for r in df.select(to_cents(F.col("a")).alias("c")).collect()]
+    assert got == [Decimal("1.01"), Decimal("-2.68"), Decimal("12.34"), None, None]
