@@ -42,12 +42,17 @@ def incremental_refresh(
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
     once: bool = True,
+    compact_every: int | None = None,
 ) -> None:
-    """Fold arrived files into the rollup and republish the result tables after each batch."""
+    """Fold arrived files into the rollup and republish the result tables after each batch.
+
+    With ``compact_every``, the rollup is compacted every N batches, so
+    rescoring reads one compacted version plus the newest parts.
+    """
 
     def rescore(batch_id: int) -> None:
         publish_results(spark, customers, read_rollup(spark, rollup_target), results_root)
         if after_batch:
             after_batch(batch_id)
 
-    incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore, once)
+    incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore, once, compact_every)

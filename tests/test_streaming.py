@@ -127,7 +127,7 @@ def test_incremental_refresh_equals_batch_results(spark, delivered, split_files,
     args = (spark, customers, inputs, str(root / "rollup"), results, str(root / "ckpt"))
     with pytest.raises(Exception):
         refresh.incremental_refresh(*args, max_files_per_trigger=1, after_batch=crash_once)
-    refresh.incremental_refresh(*args, max_files_per_trigger=1)
+    refresh.incremental_refresh(*args, max_files_per_trigger=1, compact_every=2)
 
     frame = batch_frame(spark, delivered)
     expected = {
