@@ -107,6 +107,12 @@ def reference_date_value(timeline: DataFrame) -> Column:
     return timeline.select(F.max("activity_date")).scalar()
 
 
+def date_range_values(timeline: DataFrame) -> tuple[Column, Column]:
+    """Earliest and latest activity date of the timeline from one scalar subquery (one scan)."""
+    span = timeline.select(F.struct(F.min("activity_date").alias("lo"), F.max("activity_date").alias("hi"))).scalar()
+    return span.getField("lo"), span.getField("hi")
+
+
 def window_bounds(ref_date: Column) -> dict[str, Column]:
     """Window starts derived from T, each shifted from T directly (never twice)."""
     return {

@@ -462,8 +462,8 @@ def churn_tier_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """Churn tier of every signed-up customer at each month end."""
     src = load_sources(spark, folder)
     frame = _frame(src)
-    first = frame.select(F.min("activity_date")).scalar()
-    return history.churn_tier_history(src.crm_customers, frame, first, activity.reference_date_value(frame))
+    first, last = activity.date_range_values(frame)
+    return history.churn_tier_history(src.crm_customers, frame, first, last)
 
 
 def tier_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
