@@ -108,3 +108,20 @@ def test_threshold_uses_rounded_change(spark):
     periods = spark.createDataFrame([("x", 10, 80, 123)], "customer_id string, recency_days bigint, last_3mo_activity bigint, prior_3mo_activity bigint")
     row = churn_table(periods).first()
     assert (row["activity_change_pct"], row["churn_risk_tier"]) == (-35.0, "AT_RISK")
+
+
+def test_as_of_reference_date_equals_current_scoring(spark, data_root):
+    from custscope.sources.tables import load_sources
+    from tests.helpers import assert_same_bag
+
+    src = load_sources(spark, str(data_root / "odd"))
+    frame = _frame(src)
+    t = activity.reference_date(activity.unified_activity(src.activity())).first()["ref_date"]
+    assert_same_bag(
+        lifecycle.ltv_scores(src.crm_customers, frame, as_of=t),
+        lifecycle.ltv_scores(src.crm_customers, frame).toPandas(),
+    )
+    assert_same_bag(
+        lifecycle.churn_risk_scores(src.crm_customers, frame, as_of=t),
+        lifecycle.churn_risk_scores(src.crm_customers, frame).toPandas(),
+    )
