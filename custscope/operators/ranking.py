@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custscope.sources.storage import checkpoint_root
+from custscope.sources.storage import checkpoint_root, checkpointed
 
 _PID = "_rank_pid"
 _POS = "_rank_pos"
@@ -31,12 +31,6 @@ def _order(value: str, id_col: str, nulls_first: bool) -> list[Column]:
     return [v, F.col(id_col).asc()]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def global_rank(
     df: DataFrame,
     value: str,
@@ -164,7 +158,7 @@ def ntile_columns(
     give the ranks of the boundary rows, which are fetched by position; there
     are at most ``tiles - 1`` per metric.
     """
-    base = materialize(df)
+    base = checkpointed(df)
     key_type = "decimal(38,2)"
     entries = []
     for i, (value, _, nulls_first) in enumerate(specs):

@@ -21,7 +21,7 @@ from custscope.operators.retention import cohort_assignment
 HUB_ATTRIBUTES = ("segment", "region", "acquisition_channel")
 
 
-def _check_attribute(attribute: str) -> str:
+def check_attribute(attribute: str) -> str:
     if attribute not in HUB_ATTRIBUTES:
         raise ValueError(f"attribute must be one of {HUB_ATTRIBUTES}, not {attribute!r}")
     return attribute
@@ -165,7 +165,7 @@ def tier_summary(churn_scores: DataFrame, customers: DataFrame, attribute: str |
 
     With ``attribute=None`` the tiers are not split and ``attribute_value`` is null.
     """
-    value_col = F.col(_check_attribute(attribute)) if attribute else F.lit(None).cast("string")
+    value_col = F.col(check_attribute(attribute)) if attribute else F.lit(None).cast("string")
     j = churn_scores.select("customer_id", "churn_risk_tier").join(
         customers.select("customer_id", value_col.alias("attribute_value")), "customer_id"
     )

@@ -417,7 +417,7 @@ def churn_watchlist_job(spark: SparkSession, folder: str, k: int = 100) -> DataF
 def cohort_retention_by_attribute_job(spark: SparkSession, folder: str, attribute: str = "segment") -> DataFrame:
     """The retention grid computed separately per value of one hub attribute."""
     src = load_sources(spark, folder)
-    a = reports._check_attribute(attribute)
+    a = reports.check_attribute(attribute)
     hub = src.crm_customers.withColumn("attribute_value", F.col(a))
     grid = lifecycle.cohort_retention(hub, _frame(src), by=("attribute_value",))
     return retention.retention_order(grid, ("attribute_value",))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -40,3 +40,13 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the checkpoint root for one run of a streaming job."""
     return f"{checkpoint_root(spark)}/{kind}/{new_run_id()}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's shared checkpoint folder, its lineage cut.
+
+    Used for small intermediate tables that several later steps read, so
+    they are computed once and survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
