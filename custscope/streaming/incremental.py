@@ -89,7 +89,12 @@ def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
     holds) is combined with the parts of later batches.
     """
     full = schema + ", batch_id bigint"
-    parts = spark.read.schema(full).parquet(f"{target.rstrip('/')}/{PARTS}")
+    try:
+        parts = spark.read.schema(full).parquet(f"{target.rstrip('/')}/{PARTS}")
+    except Exception as exc:  # no batch has written anything yet
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        parts = spark.createDataFrame([], full)
     found = writer.current_version(spark, target, COMPACTED)
     if found is None:
         return parts

@@ -56,3 +56,6 @@ def incremental_refresh(
             after_batch(batch_id)
 
     incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore, once, compact_every)
+    if any(writer.current_version(spark, results_root, t) is None for t in RESULT_TABLES):
+        # Nothing has arrived yet: publish the tables of an empty timeline.
+        publish_results(spark, customers, read_rollup(spark, rollup_target), results_root)

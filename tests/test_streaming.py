@@ -172,3 +172,19 @@ def test_compaction_keeps_results(spark, delivered, split_files, scratch):
     target = str(root / "monthly")
     incremental.streaming_monthly_activity(spark, inputs, target, str(root / "c3"), max_files_per_trigger=1, compact_every=2)
     assert_same_bag(incremental.read_monthly(spark, target), activity.monthly_activity(frame).toPandas())
+
+
+def test_refresh_with_nothing_arrived(spark, delivered, scratch):
+    root = scratch / "stream-empty"
+    for _, table, _ in ACTIVITY_SOURCES:
+        (root / "in" / table).mkdir(parents=True, exist_ok=True)
+    customers = load_sources(spark, delivered).crm_customers
+    results = str(root / "results")
+    refresh.incremental_refresh(
+        spark, customers, incremental.table_folder_inputs(str(root / "in")), str(root / "rollup"), results, str(root / "ckpt")
+    )
+    n = customers.count()
+    assert writer.current_version(spark, results, "ltv_scores")[1] == n
+    churn = writer.read_current(spark, results, "churn_risk_scores")
+    assert churn.where(F.col("churn_risk_tier") != "HEALTHY").count() == 0
+    assert incremental.read_rollup(spark, str(root / "rollup")).count() == 0
