@@ -46,6 +46,6 @@ def test_approx_rfm_cutoffs_positions(spark, data_root):
         values = sorted(x[0] for x in feats.select(r["metric"]).collect() if x[0] is not None)
         n = len(values)
         assert r["n_values"] == n
-        target = r["quantile"] * n / 5
+        target = r["quintile"] * n / 5
         ok = [p for p in range(1, n + 1) if values[p - 1] == r["cutoff"] and abs(p - target) <= 0.01 * n + 1]
-        assert ok, (r["metric"], r["quantile"], r["cutoff"])
+        assert ok, (r["metric"], r["quintile"], r["cutoff"])
