@@ -27,7 +27,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from custscope.operators import activity
 from custscope.plans import lifecycle
 from custscope.sources import writer
-from custscope.sources.storage import new_run_id
+from custscope.sources.storage import new_run_id, path_exists
 from custscope.sources.tables import Sources
 
 log = logging.getLogger("custscope.refresh")
@@ -124,6 +124,8 @@ def _log(event: str, **fields: object) -> None:
 
 def checkpoint_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every (run, step): its newest ledger row."""
+    if path_exists(spark, _ledger_path(root)) is False:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
     try:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(root))
         ledger.limit(1).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from custscope.sources.storage import new_run_id
+from custscope.sources.storage import new_run_id, path_exists
 
 COMMIT_SCHEMA = StructType(
     [
@@ -64,6 +64,8 @@ def materialize(df: DataFrame, root: str, name: str) -> int:
 
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
     """Path and row count of the newest committed version, or None before the first commit."""
+    if path_exists(spark, _commits_path(root, name)) is False:
+        return None
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root, name))
         latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()

@@ -32,6 +32,7 @@ from custscope.functions.rounding import MONEY
 from custscope.operators import activity
 from custscope.sources import writer
 from custscope.sources.schemas import ACTIVITY_SOURCES, SCHEMAS
+from custscope.sources.storage import path_exists
 
 PARTS = "parts"
 COMPACTED = "compacted"
@@ -89,12 +90,16 @@ def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
     holds) is combined with the parts of later batches.
     """
     full = schema + ", batch_id bigint"
-    try:
-        parts = spark.read.schema(full).parquet(f"{target.rstrip('/')}/{PARTS}")
-    except Exception as exc:  # no batch has written anything yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    parts_path = f"{target.rstrip('/')}/{PARTS}"
+    if path_exists(spark, parts_path) is False:
         parts = spark.createDataFrame([], full)
+    else:
+        try:
+            parts = spark.read.schema(full).parquet(parts_path)
+        except Exception as exc:  # no batch has written anything yet
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            parts = spark.createDataFrame([], full)
     found = writer.current_version(spark, target, COMPACTED)
     if found is None:
         return parts
