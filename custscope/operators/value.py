@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from custscope.functions.rounding import cents, round_ratio
 from custscope.operators import ranking
-from custscope.sources.storage import checkpointed
 
 #: Number of score tiles.
 TILES = 5
