@@ -9,8 +9,10 @@ a pair of documents is a candidate if it meets in at least ``MATCHES`` lists.
 Lists are merged with two shortcuts that lose no candidate.  Prefix: a document
 is posted only in its rarest lists, few enough that two candidates still meet in
 one; values that nobody else has use up the first places, so most documents are
-posted nowhere.  Skip: within a list, neighbours in signature order are compared
-first, and later only documents that are not yet connected with each other.
+posted nowhere.  Skip: within a list, each document is first compared with its
+neighbour in signature order and with the member that has the fewest shingles of
+its own; later only documents that are not yet connected are compared, and only
+if bitmaps of their sets leave room for a link.
 
 Documents with equal shingle sets are one class from the start, and every link
 is confirmed on the full sets.
@@ -34,6 +36,8 @@ from custscope.llm.store import attached, membership, passing, written
 #: similarity 0.8 shares fewer with a probability of 7 in a million.
 COORDINATES = 32
 MATCHES = 15
+#: Words of 64 bits in the bitmap of a shingle set.
+BITMAP_WORDS = 16
 #: Rows of a posting list that are put in order together.
 LIST_ROWS = 50_000
 
@@ -77,15 +81,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80) -> Dat
     bits = membership(posts.select(F.xxhash64("id").alias("id")))
     full = written(
         texts.select("doc_id", "text", F.xxhash64("doc_id").alias("slot")).mapInArrow(
-            _full_sets(shingle, bits), T.StructType([T.StructField("id", T.LongType()), T.StructField("items", T.ArrayType(T.LongType()))])
+            _full_sets(shingle, bits), "id long, items array<long>, bitmap array<long>"
         ),
         "shingle-sets",
     )
     signatures = classes.select("id", "signature")
+    posts = written(_linkable(posts, full, percent), "linkable-posts")
 
     near = written(_confirmed(_neighbours(posts), signatures, full, percent), "links")
     groups = connected_components(near)
-    rest = _confirmed(_unconnected(posts, groups), signatures, full, percent)
+    rest = written(_confirmed(_unconnected(posts, groups, full, percent), signatures, full, percent), "further-links")
     groups = connected_components(near.union(rest))
 
     component = F.coalesce("component", "id").alias("component_id")
@@ -122,33 +127,61 @@ def _posts(classes: DataFrame) -> DataFrame:
     return ranked.withColumn("total", total).where(F.col("turn") <= F.col("total") - MATCHES).drop("total")
 
 
+def _linkable(posts: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Posts of the classes that share enough shingles with others, with set size and number of shared shingles.
+
+    A link needs ``percent`` of either set to be in the other, so a class with
+    more shingles that no other posted class has cannot be linked.
+    """
+    items = full.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    repeated = items.groupBy("item").agg(F.count("*").alias("n")).where("n > 1").select("item")
+    shared = items.join(repeated, "item").groupBy("id", "size").agg(F.count("*").alias("shared"))
+    return posts.join(shared.where(F.col("shared") * 100 >= F.col("size") * percent), "id")
+
+
 def _neighbours(posts: DataFrame) -> DataFrame:
-    """Pairs of classes that stand next to each other in one of their four rarest lists.
+    """Pairs of classes in their four rarest lists: with the next in order, and with the least peculiar member.
 
     Lists beyond ``LIST_ROWS`` are dealt to several tasks; what this separates
     is connected through other lists or compared afterwards.
     """
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / LIST_ROWS)).alias("part")
     order = Window.partitionBy("list", "part").orderBy("next", "id")
-    rows = posts.where("turn < 4").select("list", part, "next", "id").withColumn("other", F.lag("id").over(order))
-    return rows.where("other is not null").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    rows = posts.where("turn < 4").select("list", part, "next", "id", (F.col("shared") - F.col("size")).alias("common"))
+    plain = rows.groupBy("list").agg(F.max_by("id", "common").alias("other"))
+    pairs = rows.select("id", F.lag("id").over(order).alias("other")).union(rows.join(plain, "list").select("id", "other"))
+    return pairs.where("other != id").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _unconnected(posts: DataFrame, groups: DataFrame) -> DataFrame:
+def _unconnected(posts: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes that share a list but belong to different components so far.
 
     Per list, the members outside its largest component are paired with all
-    members of other components; lists of a single component give none.
+    members of other components; lists of a single component give none.  A bit
+    that only one bitmap has stands for a shingle that only that set has, which
+    bounds what two sets have in common; pairs that the bound rules out are
+    never made.
     """
-    known = posts.select("list", "id").join(groups, F.col("id") == F.col("node"), "left")
-    known = written(known.select("list", "id", F.coalesce("component", "id").alias("component")), "connected-lists")
+    known = posts.select("list", "id", "size").join(groups, F.col("id") == F.col("node"), "left")
+    known = known.select("list", "id", "size", F.coalesce("component", "id").alias("component"))
+    marks = [f"bits{i}" for i in range(BITMAP_WORDS)]
+    bitmaps = full.select("id", *[F.col("bitmap")[i].alias(mark) for i, mark in enumerate(marks)])
+    known = written(known.join(bitmaps, "id"), "connected-lists")
     sizes = known.groupBy("list", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("list").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     outside = known.join(largest, "list").where("component != main").select(
-        "list", F.col("id").alias("other"), F.col("component").alias("other_component"), "main"
+        "list",
+        F.col("id").alias("other"),
+        F.col("component").alias("other_component"),
+        F.col("size").alias("other_size"),
+        "main",
+        *[F.col(mark).alias(f"other_{mark}") for mark in marks],
     )
+    only = lambda x, y: sum(F.bit_count(F.col(x + mark).bitwiseAND(F.bitwise_not(y + mark))) for mark in marks)
+    common = F.least(F.col("size") - only("", "other_"), F.col("other_size") - only("other_", ""))
+    possible = common * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("other"))
-    pairs = known.join(outside, "list").where((F.col("component") != F.col("other_component")) & once)
+    pairs = known.join(outside, "list").where((F.col("component") != F.col("other_component")) & once & possible)
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
@@ -221,6 +254,11 @@ def _full_sets(shingle: int, bits: np.ndarray):
             for batch in small_batches(iter([whole.filter(pa.array(passing(bits, slots)))])):
                 items, offsets = _shingle_sets(batch["text"], shingle)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(items.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["id", "items"])
+                marks = np.zeros((batch.num_rows, 64 * BITMAP_WORDS), bool)
+                marks[np.repeat(np.arange(batch.num_rows), np.diff(offsets)), items % np.uint64(marks.shape[1])] = True
+                bitmaps = np.packbits(marks, axis=1, bitorder="little").view(np.int64).ravel()
+                ends = np.arange(batch.num_rows + 1, dtype=np.int32) * BITMAP_WORDS
+                bitmaps = pa.ListArray.from_arrays(pa.array(ends), pa.array(bitmaps))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, bitmaps], ["id", "items", "bitmap"])
 
     return collect
