@@ -187,7 +187,7 @@ def encoded(docs: DataFrame, ranks_path: str, keep_ids: bool = True) -> DataFram
                     pa.array([hashlib.sha256(data).hexdigest() for data in decoded]),
                 ]
                 if keep_ids:
-                    columns.append(pa.array([[int(i) for i in ids.split()] for ids in listed], pa.list_(pa.int32())))
+                    columns.append(pa.array([np.fromstring(ids, np.int32, sep=" ") for ids in listed], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in shape.split(", ")])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, shape)

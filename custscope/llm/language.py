@@ -88,8 +88,19 @@ def identified(docs: DataFrame, languages: list[str], weights: np.ndarray) -> Da
     get ``und`` and score 0, as does everything if no language was learned.  The
     score is the winning language's regression value, moved from -1..1 to 0..1.
     """
+    kind = docs.select("doc_id").schema[0].dataType.simpleString()
+    score = _score(docs.sparkSession, languages, weights, keep_rows=False)
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
+
+
+def in_a_language(docs: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is in a learned language."""
+    return docs.mapInArrow(_score(docs.sparkSession, languages, weights, keep_rows=True), docs.schema)
+
+
+def _score(spark: SparkSession, languages: list[str], weights: np.ndarray, keep_rows: bool):
     used = np.flatnonzero(weights.any(axis=1)) if len(languages) else np.zeros(0, np.int64)
-    model = docs.sparkSession.sparkContext.broadcast((languages, used, weights[used]))
+    model = spark.sparkContext.broadcast((languages, used, weights[used]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, rows, values = model.value
@@ -105,10 +116,14 @@ def identified(docs: DataFrame, languages: list[str], weights: np.ndarray) -> Da
                 result = table[grams].sum(axis=0, dtype=np.float64) * len(grams) ** -0.5
                 best.append(names[int(result.argmax())])
                 scores.append(float(np.clip((result.max() + 1) / 2, 0, 1)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
-
-    kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
+            if keep_rows:
+                yield batch.filter(pa.array([language != UNKNOWN for language in best]))
+            else:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
+                )
+
+    return score
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
