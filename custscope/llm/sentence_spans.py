@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custscope.llm.arrays import ALPHANUMERIC, LOWER, mixed, runs, slice_hashes, small_batches, text_bytes
+from custscope.llm.arrays import ALPHANUMERIC, LOWER, NOT_SPACE, mixed, runs, slice_hashes, small_batches, text_bytes
 from custscope.llm.store import attached, written
 
 #: Fewest sentences and fewest words of a span; less is a stock phrase.
@@ -25,6 +25,9 @@ WORDS = 25
 #: long unpunctuated text has places to cut.
 CUT_WORDS = 16
 
+SENTENCE_END = np.zeros(256, bool)
+SENTENCE_END[[ord(c) for c in ".!?"]] = True
+
 
 def without_repeated_spans(docs: DataFrame, sentences: int = SENTENCES, min_words: int = WORDS) -> DataFrame:
     """Remove sentences inside spans that occurred before.
@@ -65,10 +68,9 @@ def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     data, offsets = text_bytes(texts)
     starts, ends, owner = runs(ALPHANUMERIC[data], offsets)
     tokens = slice_hashes(LOWER[data], starts, ends)
-    space = np.isin(data, np.frombuffer(b" \t\r\n", np.uint8))
     stop = np.zeros(len(data) + 1, np.int64)
-    mark = np.isin(data, np.frombuffer(b".!?", np.uint8))
-    mark[:-1] &= space[1:]
+    mark = SENTENCE_END[data]
+    mark[:-1] &= ~NOT_SPACE[data[1:]]
     np.cumsum(mark | (data == 10), out=stop[1:])
     if not len(starts):
         return *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), offsets
@@ -97,8 +99,9 @@ def _span_list(
     ahead = onward <= firsts[1:][text]
     back = np.minimum(np.searchsorted(words, words[1:] - min_words, side="right") - 1, each + 1 - sentences)
     behind = back >= firsts[:-1][text]
-    pairs = np.unique(np.stack([np.append(each[ahead], back[behind]), np.append(onward[ahead], each[behind] + 1)]), axis=1)
-    return pairs[0], pairs[1], slice_hashes(hashes, pairs[0], pairs[1]).view(np.int64)
+    packed = np.unique(np.append(each[ahead], back[behind]) << 32 | np.append(onward[ahead], each[behind] + 1))
+    start, end = packed >> 32, packed & 0xFFFFFFFF
+    return start, end, slice_hashes(hashes, start, end).view(np.int64)
 
 
 def _spans(sentences: int, min_words: int):
@@ -107,8 +110,12 @@ def _spans(sentences: int, min_words: int):
             _, _, counts, hashes, firsts, _ = _sentences(batch["text"])
             start, _, spans = _span_list(counts, hashes, firsts, sentences, min_words)
             owner = np.searchsorted(firsts, start, side="right") - 1
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans)], ["doc_id", "span"])
+            order = np.argsort(spans, kind="stable")
+            spans, owner = spans[order], owner[order]
+            once = np.ones(len(spans), bool)  # each span of a text counts once
+            once[1:] = (spans[1:] != spans[:-1]) | (owner[1:] != owner[:-1])
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)[owner[once]]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans[once])], ["doc_id", "span"])
 
     return hash_spans
 
@@ -125,21 +132,22 @@ def _cut(sentences: int, min_words: int):
                 own = slice(bounds[i], bounds[i + 1])
                 again = np.ones(own.stop - own.start, bool)
                 again[np.unique(spans[own], return_index=True)[1]] = False
-                again |= np.isin(spans[own], np.array(known or [], np.int64))
+                if known:
+                    again |= np.isin(spans[own], np.array(known, np.int64))
+                if not again.any():
+                    rows.append((int(b - a), 0, [], text))
+                    continue
                 change = np.zeros(b - a + 1, np.int64)
                 np.add.at(change, start[own][again] - a, 1)
                 np.add.at(change, end[own][again] - a, -1)
                 gone = np.cumsum(change)[:-1] > 0
-                if gone.any():
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
-                    holes = [(int(begin[a + s] - offsets[i]), int(finish[a + e - 1] - offsets[i])) for s, e in edges.reshape(-1, 2)]
-                    raw, kept, at = text.encode(), [], 0
-                    for opening, close in holes:
-                        kept.append(raw[at:opening])
-                        at = close
-                    text = b"".join([*kept, raw[at:]]).decode()
-                else:
-                    holes = []
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+                holes = [(int(begin[a + s] - offsets[i]), int(finish[a + e - 1] - offsets[i])) for s, e in edges.reshape(-1, 2)]
+                raw, kept, at = text.encode(), [], 0
+                for opening, close in holes:
+                    kept.append(raw[at:opening])
+                    at = close
+                text = b"".join([*kept, raw[at:]]).decode()
                 rows.append((int(b - a), int(gone.sum()), [{"start": s, "end": e} for s, e in holes], text))
             total, removed, holes, text = zip(*rows)
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
