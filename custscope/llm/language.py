@@ -48,10 +48,10 @@ def fit(labelled: DataFrame, training: int = TRAINING, landmarks: int = LANDMARK
 
     Uses at most ``training`` texts of each of the ``LANGUAGES`` most frequent
     languages, chosen by a hash of the text, so the sample does not depend on the
-    order of rows and copies of a text fall together.  Null languages and texts
-    are ignored.
+    order of rows and copies of a text fall together.  Null languages and null or empty
+    texts are ignored.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
+    labelled = labelled.where("lang is not null and text != ''").select("lang", "text")
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
     chosen = Window.partitionBy("lang").orderBy("at")
     # Only places are ranked; the texts themselves stay where they are until few are left.
