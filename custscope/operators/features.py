@@ -31,9 +31,12 @@ def source_bit(source: Column) -> Column:
 
 
 def month_bit(d: Column, window_start: Column) -> Column:
-    """One bit per calendar month from the month of ``window_start`` (offsets 0 to 62)."""
+    """One bit per calendar month from the month of ``window_start``; a window of over 63 months is an error."""
     offset = month_diff(month_start(d), month_start(window_start))
-    return F.when(offset.between(0, 62), F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
+    return F.when(offset > 62, F.raise_error(F.lit("activity more than 62 months after the window start")).cast("long")).when(
+        offset >= 0, bit
+    )
 
 
 def customer_features(frame: DataFrame, ref_date: Column) -> DataFrame:

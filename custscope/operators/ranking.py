@@ -159,15 +159,22 @@ def ntile_columns(
     are at most ``tiles - 1`` per metric.
     """
     base = checkpointed(df)
-    key_type = "decimal(38,2)"
     entries = []
     for i, (value, _, nulls_first) in enumerate(specs):
         null_rank = F.when(F.col(value).isNull(), 0 if nulls_first else 2).otherwise(1)
         entries.append(
-            F.struct(F.lit(i).alias("_m"), null_rank.alias("_nr"), F.col(value).cast(key_type).alias("_v"))
+            F.struct(
+                F.lit(i).alias("_m"),
+                null_rank.alias("_nr"),
+                # One key column per metric, each in the metric's own type.
+                *[
+                    F.when(F.lit(i == j), F.col(other)).otherwise(F.lit(None)).alias(f"_v{j}")
+                    for j, (other, _, _) in enumerate(specs)
+                ],
+            )
         )
     long = base.select(F.col(id_col).alias("_id"), F.explode(F.array(*entries)).alias("_e")).select("_id", "_e.*")
-    order = [F.col("_m"), F.col("_nr"), F.col("_v").asc_nulls_first(), F.col("_id")]
+    order = [F.col("_m"), F.col("_nr"), *[F.col(f"_v{i}").asc_nulls_first() for i in range(len(specs))], F.col("_id")]
     ranged = (
         long.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -204,11 +211,11 @@ def ntile_columns(
         for pid, m, pos in wanted:
             c = (F.col(_PID) == pid) & (F.col("_m") == m) & (F.col(_POS) == pos)
             pick = c if pick is None else pick | c
-        for r in ranged.where(pick).select(_PID, "_m", _POS, "_v", "_id").collect():
-            bounds[wanted[(r[_PID], r["_m"], r[_POS])]] = (r["_v"], r["_id"])
+        for r in ranged.where(pick).drop("_nr").collect():
+            bounds[wanted[(r[_PID], r["_m"], r[_POS])]] = (r[f"_v{r['_m']}"], r["_id"])
     out = base
     for i, (value, out_col, nulls_first) in enumerate(specs):
-        v = F.col(value).cast(key_type)
+        v = F.col(value)
         tile: Column = F.lit(1)
         for k in range(1, tiles):
             if (i, k) in bounds:

@@ -21,6 +21,11 @@ from custscope.operators.retention import cohort_assignment
 HUB_ATTRIBUTES = ("segment", "region", "acquisition_channel")
 
 
+def _total(amount: str) -> Column:
+    """Sum of an amount as a decimal, so that the order of rows cannot change the last digits."""
+    return F.sum(F.col(amount).cast("decimal(38,6)")).cast("double")
+
+
 def check_attribute(attribute: str) -> str:
     if attribute not in HUB_ATTRIBUTES:
         raise ValueError(f"attribute must be one of {HUB_ATTRIBUTES}, not {attribute!r}")
@@ -154,9 +159,9 @@ def segment_summary(ltv: DataFrame) -> DataFrame:
     """Customers, total and top LTV and six-month spend per segment."""
     return ltv.groupBy("rfm_segment").agg(
         F.count("*").cast("long").alias("customers"),
-        F.sum("estimated_ltv_inr").alias("total_ltv"),
+        _total("estimated_ltv_inr").alias("total_ltv"),
         F.max("estimated_ltv_inr").alias("max_ltv"),
-        F.sum("monetary_6mo_inr").alias("total_monetary_6mo"),
+        _total("monetary_6mo_inr").alias("total_monetary_6mo"),
     )
 
 
@@ -207,8 +212,8 @@ def ltv_at_risk(scored: DataFrame) -> DataFrame:
     """LTV, recent spend and champions held by each churn tier."""
     return scored.groupBy("churn_risk_tier").agg(
         F.count("*").cast("long").alias("customers"),
-        F.sum("estimated_ltv_inr").alias("total_estimated_ltv"),
-        F.sum("monetary_6mo_inr").alias("total_monetary_6mo"),
+        _total("estimated_ltv_inr").alias("total_estimated_ltv"),
+        _total("monetary_6mo_inr").alias("total_monetary_6mo"),
         F.count_if(F.col("rfm_segment") == value.CHAMPION).cast("long").alias("champions"),
     )
 
@@ -217,7 +222,7 @@ def rfm_cell_counts(ltv: DataFrame) -> DataFrame:
     """Customers and spend per (R, F, M) score cell, with the cell's segment."""
     return ltv.groupBy("r_score", "f_score", "m_score").agg(
         F.count("*").cast("long").alias("customers"),
-        F.sum("monetary_6mo_inr").alias("total_monetary_6mo"),
+        _total("monetary_6mo_inr").alias("total_monetary_6mo"),
         F.first("rfm_segment").alias("rfm_segment"),
     )
 
@@ -227,7 +232,7 @@ def ltv_by_cohort(customers: DataFrame, ltv: DataFrame) -> DataFrame:
     cohorts = cohort_assignment(customers).where(F.col("cohort_month").isNotNull())
     g = cohorts.join(ltv, "customer_id").groupBy("cohort_month").agg(
         F.count("*").cast("long").alias("customers"),
-        F.sum("estimated_ltv_inr").alias("total_estimated_ltv"),
+        _total("estimated_ltv_inr").alias("total_estimated_ltv"),
         F.count_if(F.col("rfm_segment") == value.CHAMPION).cast("long").alias("champions"),
     )
     # LTVs are whole numbers, so the average is an exact ratio of integers.

@@ -19,6 +19,7 @@ from custscope.operators import (
     churn,
     features,
     history,
+    purchases,
     quality,
     reports,
     retention,
@@ -608,3 +609,15 @@ def reactivated_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hub customers who returned after three or more inactive months."""
     src = load_sources(spark, folder)
     return reports.reactivated_customers(src.crm_customers, activity.monthly_activity(_frame(src)))
+
+
+def cart_conversion_job(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Monthly share of cart additions that a purchase follows within ``days`` days."""
+    t = load_tables(spark, folder, ("product_events", "transactions"))
+    return purchases.cart_conversion(t["product_events"], t["transactions"], days)
+
+
+def segment_revenue_at_purchase_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the segment held at the time of purchase."""
+    t = load_tables(spark, folder, ("crm_customers", "transactions", "crm_customer_updates"))
+    return purchases.segment_revenue_at_purchase(t["crm_customers"], t["transactions"], t["crm_customer_updates"])

@@ -75,7 +75,7 @@ Step = Callable[[SparkSession, Sources, str], "int | None"]
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def _unification(spark: SparkSession, src: Sources, root: str) -> int | None:
@@ -118,8 +118,8 @@ def _record(spark: SparkSession, root: str, row: tuple) -> None:
     spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(root))
 
 
-def _log(event: str, **fields: object) -> None:
-    log.info(json.dumps({"event": event, **{k: str(v) if v is not None else None for k, v in fields.items()}}))
+def _log(event: str, level: int = logging.INFO, **fields: object) -> None:
+    log.log(level, json.dumps({"event": event, **{k: str(v) if v is not None else None for k, v in fields.items()}}))
 
 
 def checkpoint_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -163,8 +163,8 @@ def run_steps(
             rows = step(spark, src, root)
         except Exception as exc:
             failed = _now()
-            _record(spark, root, (run_id, name, FAILED, None, str(exc)[:2000], started, failed, failed))
-            _log("step_failed", run_id=run_id, step=name, error=exc)
+            _record(spark, root, (run_id, name, FAILED, None, str(exc), started, failed, failed))
+            _log("step_failed", logging.ERROR, run_id=run_id, step=name, error=exc)
             raise
         done = _now()
         _record(spark, root, (run_id, name, COMPLETED, rows, None, started, done, done))
@@ -205,6 +205,8 @@ def resume_refresh(
         done = checkpoint_rows(spark, root).where((F.col("run_id") == run_id) & (F.col("status") == COMPLETED))
         skip = {r["step_name"]: r["row_count"] for r in done.select("step_name", "row_count").collect()}
     _log("run_resumed" if skip else "run_started", run_id=run_id, skipped=sorted(skip))
+    if "unification" in skip:
+        _unification(spark, src, root)  # the views of the stopped session are gone
     records = run_steps(spark, src, root, run_id, skip=skip, steps=steps)
     return spark.createDataFrame(
         [(r["run_id"], r["step_name"], r["skipped"], r["status"], r["row_count"]) for r in records], RESUME_SCHEMA

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -25,6 +25,7 @@ COMMIT_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("row_count", LongType(), False),
         StructField("committed_at", TimestampType(), False),
+        StructField("last_batch", LongType(), True),
     ]
 )
 
@@ -41,10 +42,12 @@ def write_version(df: DataFrame, root: str, name: str, mode: str = "errorifexist
     return path, int(obs.get["rows"])
 
 
-def commit_version(spark: SparkSession, root: str, name: str, path: str, rows: int) -> None:
-    """Publish a finished version folder as the table's current contents."""
+def commit_version(
+    spark: SparkSession, root: str, name: str, path: str, rows: int, last_batch: int | None = None
+) -> None:
+    """Publish a finished version folder as the table's current contents, up to a streaming batch if it holds one."""
     record = spark.createDataFrame(
-        [(name, path.rsplit("/", 1)[-1], path, rows, datetime.now(timezone.utc).replace(tzinfo=None))],
+        [(name, path.rsplit("/", 1)[-1], path, rows, datetime.now(timezone.utc), last_batch)],
         COMMIT_SCHEMA,
     )
     record.coalesce(1).write.mode("append").parquet(_commits_path(root, name))
@@ -54,9 +57,16 @@ def publish(df: DataFrame, root: str, name: str) -> tuple[str, int]:
     """Replace table ``name`` under ``root`` with ``df``; return the new version's path and row count."""
     path, rows = write_version(df, root, name)
     commit_version(df.sparkSession, root, name, path, rows)
+    name_in_catalog(df.sparkSession, name, path)
     return path, rows
 
 
+def name_in_catalog(spark: SparkSession, name: str, path: str) -> None:
+    """Let SQL read a committed version as ``name``; with a persistent catalog other sessions can too."""
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def materialize(df: DataFrame, root: str, name: str) -> int:
     """Replace table ``name`` under ``root`` with ``df``; return the number of rows written."""
     return publish(df, root, name)[1]
@@ -64,16 +74,21 @@ def materialize(df: DataFrame, root: str, name: str) -> int:
 
 def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
     """Path and row count of the newest committed version, or None before the first commit."""
+    latest = current_commit(spark, root, name)
+    return (latest["path"], int(latest["row_count"])) if latest else None
+
+
+def current_commit(spark: SparkSession, root: str, name: str) -> Row | None:
+    """The newest commit record of a table, or None before the first commit."""
     if path_exists(spark, _commits_path(root, name)) is False:
         return None
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root, name))
-        latest = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+        return commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     except Exception as exc:  # the table was never committed
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
-    return (latest["path"], int(latest["row_count"])) if latest else None
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ COMPACTED = "compacted"
 
 @dataclass(frozen=True)
 class StreamInput:
-    """A folder of arriving Parquet files, optionally only those matching ``glob``."""
+    """A folder of arriving Parquet files, or the file or folder in it that is named ``glob``."""
 
     folder: str
     glob: str | None = None
@@ -57,13 +56,16 @@ def table_folder_inputs(root: str) -> dict[str, StreamInput]:
 
 
 def read_stream(spark: SparkSession, table: str, source: StreamInput, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One activity table as a stream of files, typed by its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
+    """One activity table as a stream of files, typed by its declared schema.
+
+    Files count however old they are, so Spark remembers the name of every file
+    it has read in the stream's checkpoint.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source.folder)
+    # A name in braces matches a file and a folder of part files alike.
+    return reader.parquet(f"{source.folder.rstrip('/')}/{{{source.glob}}}" if source.glob else source.folder)
 
 
 def activity_stream(
@@ -100,18 +102,18 @@ def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
             parts = spark.createDataFrame([], full)
-    found = writer.current_version(spark, target, COMPACTED)
+    found = writer.current_commit(spark, target, COMPACTED)
     if found is None:
         return parts
-    compacted = spark.read.schema(full).parquet(found[0])
-    upto = compacted.select(F.max("batch_id")).scalar()
-    return compacted.unionByName(parts.where(F.col("batch_id") > upto))
+    compacted = spark.read.schema(full).parquet(found["path"])
+    return compacted.unionByName(parts.where(F.col("batch_id") > found["last_batch"]))
 
 
 def compact(spark: SparkSession, target: str, schema: str, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
     """Fold everything up to ``batch_id`` into one compacted version tagged with it."""
     state = combine(read_parts(spark, target, schema).where(F.col("batch_id") <= batch_id))
-    writer.materialize(state.withColumn("batch_id", F.lit(batch_id).cast("long")), target, COMPACTED)
+    path, rows = writer.write_version(state.withColumn("batch_id", F.lit(batch_id).cast("long")), target, COMPACTED)
+    writer.commit_version(spark, target, COMPACTED, path, rows, last_batch=batch_id)
 
 
 def _batch_writer(
@@ -255,8 +257,3 @@ def streaming_monthly_activity(
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:
     """All pairs written so far."""
     return read_parts(spark, target, MONTHLY_SCHEMA).select("customer_id", "activity_month")
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    """Bag union of DataFrames with the same columns."""
-    return reduce(lambda a, b: a.unionByName(b), parts)
