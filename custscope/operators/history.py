@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_shift, month_start
+from custscope.functions.rounding import round_ratio
 from custscope.operators import churn
 from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS
 
@@ -96,3 +97,33 @@ def tier_transitions(history: DataFrame) -> DataFrame:
         F.col("churn_risk_tier").alias("to_tier"),
     ).where(F.col("_prev_date") == F.last_day(F.add_months("as_of_date", -1)))
     return moved.groupBy("as_of_date", "from_tier", "to_tier").agg(F.count("*").cast("long").alias("customers"))
+
+
+def churn_backtest(history: DataFrame, frame: DataFrame, ref_date: Column, days: int = 90) -> DataFrame:
+    """How many customers of each tier went silent in the ``days`` after each month end.
+
+    Month ends with less than that time up to ``ref_date`` are left out, as are
+    customers never active by then.  The history holds every month from signup
+    to T, so the next activity after a month end is the least first activity
+    date of the customer's later months.
+    Returns ``as_of_date, churn_risk_tier, customers, lost_customers, lost_pct,
+    lift``, the last being the tier's lost share over that of all tiers.
+    """
+    first = frame.groupBy("customer_id", F.last_day("activity_date").alias("as_of_date")).agg(
+        F.min("activity_date").alias("_first")
+    )
+    later = Window.partitionBy("customer_id").orderBy("as_of_date").rowsBetween(1, Window.unboundedFollowing)
+    seen = history.join(first, ["customer_id", "as_of_date"], "left").withColumn("_next", F.min("_first").over(later))
+    judged = seen.where(F.col("recency_days").isNotNull() & (F.date_add("as_of_date", days) <= ref_date))
+    stayed = F.coalesce(F.col("_next") <= F.date_add("as_of_date", days), F.lit(False))
+    tiers = judged.groupBy("as_of_date", "churn_risk_tier").agg(
+        F.count("*").alias("customers"), F.count_if(~stayed).alias("lost_customers")
+    )
+    month = Window.partitionBy("as_of_date")
+    share = F.col("lost_customers") / F.col("customers")
+    overall = F.sum("lost_customers").over(month) / F.sum("customers").over(month)
+    return tiers.select(
+        "*",
+        round_ratio(F.col("lost_customers") * 100, F.col("customers"), places=1).alias("lost_pct"),
+        F.when(overall > 0, share / overall).alias("lift"),
+    )

@@ -1,136 +1,84 @@
-"""Fitted remaining-lifetime horizons per RFM segment (Kaplan-Meier).
+"""Remaining-lifetime horizons per RFM segment, fitted from observed activity.
 
 The lifetime value assumes a fixed horizon per segment.  Here the horizon is
-fitted from what customers of each segment actually did afterwards:
-
-* Customers are segmented as of a past date P (``lookback_months`` before T)
-  with the same RFM scoring, using only activity up to P.
-* From P on, a customer stays until its last active month.  It has churned
-  when that month lies ``churn_gap`` or more months before the month of T;
-  otherwise it is censored at the month of T.  Its duration is the number of
-  months from the month of P to that end.
-* A discrete Kaplan-Meier curve S(t) is fitted per segment:
-  S(t) = product over u <= t of (1 - churned at u / at risk at u).  Beyond the
-  observed follow-up the last monthly survival rate is assumed to continue.
-* The fitted horizon is the expected number of further active months,
-  capped: sum_{t=1}^{cap} S(t).
-
-Curves are aggregated per (segment, duration) first, so their tables hold at
-most a few hundred rows whatever the number of customers.
+estimated from what customers did during the last twelve months, under a
+constant monthly churn rate per segment (exponential survival, with customers
+who are still active counted as censored):
+
+* Customers active by the past date A are segmented among themselves with the
+  scores that stood on that day.  Those silent for over 90 days by then have
+  already left and are not observed.
+* A customer has churned when silent for over 90 days at the reference date T.
+  Follow-up runs from A to the day on which that became true, or to T.
+* The horizon is the follow-up of all observed customers divided by the number
+  of churned ones, the maximum-likelihood estimate of the mean lifetime.  It is
+  never capped; without churn it is unknown and null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custscope.functions.dates import month_diff, month_start
+from custscope.functions.dates import month_shift
+from custscope.functions.rounding import MONEY
 from custscope.operators import value
 
-#: Months without activity before T after which a customer counts as churned.
-CHURN_GAP_MONTHS = 3
-#: Cap on the remaining lifetime, in months.
-HORIZON_CAP_MONTHS = 24
-#: How far before T the segments are taken.
+#: Days without activity after which a customer counts as gone.
+SILENT_DAYS = 90
+#: How far before T the customers are segmented, in calendar months.
 LOOKBACK_MONTHS = 12
+#: Mean length of a month in days.
+MONTH_DAYS = 365 / 12
 
 
-def past_date(ref_date: Column, lookback_months: int = LOOKBACK_MONTHS) -> Column:
-    """The month end ``lookback_months`` before the month of T."""
-    return F.last_day(F.add_months(F.trunc(ref_date, "month"), -lookback_months))
+def past_date(ref_date: Column) -> Column:
+    """The date on which follow-up starts."""
+    return month_shift(ref_date, LOOKBACK_MONTHS)
 
 
-def lifetimes(
-    past: DataFrame, last_activity: DataFrame, ref_date: Column, past_day: Column, churn_gap: int = CHURN_GAP_MONTHS
-) -> DataFrame:
-    """Duration after the past date and churn flag of customers active by then.
+def lifetimes(past: DataFrame, current: DataFrame, ref_date: Column) -> DataFrame:
+    """``customer_id, rfm_segment, churned, follow_up_days`` of every observed customer.
 
     ``past`` has ``customer_id, rfm_segment, recency_days`` as of the past
-    date; ``last_activity`` has ``customer_id, last_activity_date`` over all time.
+    date; ``current`` has ``customer_id, last_activity_date, recency_days`` at T.
     """
-    ref_month, past_month = month_start(ref_date), month_start(past_day)
-    last = month_start("last_activity_date")
-    churned = month_diff(ref_month, last) >= churn_gap
-    end = F.when(churned, last).otherwise(ref_month)
-    active = past.where(F.col("recency_days").isNotNull()).select("customer_id", "rfm_segment")
-    return active.join(last_activity, "customer_id").select(
-        "customer_id",
-        "rfm_segment",
-        churned.alias("churned"),
-        F.greatest(month_diff(end, past_month), F.lit(0).cast("long")).alias("duration"),
-    )
-
-
-def km_curves(life: DataFrame, cap: int = HORIZON_CAP_MONTHS) -> DataFrame:
-    """Kaplan-Meier S(t) per segment for t = 0 .. cap, extended past the follow-up."""
-    counts = life.groupBy("rfm_segment", "duration").agg(
-        F.count_if("churned").alias("events"), F.count("*").alias("exits")
-    )
-    seg = Window.partitionBy("rfm_segment")
-    by_t = seg.orderBy("duration")
-    before = F.coalesce(F.sum("exits").over(by_t.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    steps = counts.withColumn("at_risk", F.sum("exits").over(seg) - before)
-    hazard = F.col("events") / F.col("at_risk")
-    steps = steps.withColumn("_log", F.when(hazard < 1, F.log(1 - hazard))).withColumn("_dead", (hazard >= 1).cast("int"))
-    upto = by_t.rowsBetween(Window.unboundedPreceding, 0)
-    steps = steps.withColumn(
-        "survival",
-        F.when(F.max("_dead").over(upto) == 1, F.lit(0.0)).otherwise(F.exp(F.coalesce(F.sum("_log").over(upto), F.lit(0.0)))),
-    )
-    follow = counts.groupBy("rfm_segment").agg(F.max("duration").alias("follow_up"))
-    grid = follow.select("rfm_segment", "follow_up", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cap).cast("long"))).alias("t"))
-    dense = grid.join(steps.select("rfm_segment", F.col("duration").alias("t"), "survival"), ["rfm_segment", "t"], "left")
-    fill = Window.partitionBy("rfm_segment").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    observed = F.coalesce(F.last("survival", ignorenulls=True).over(fill), F.lit(1.0))
-    dense = dense.withColumn("_s", observed)
-    at_end = F.max(F.when(F.col("t") == F.col("follow_up"), F.col("_s"))).over(Window.partitionBy("rfm_segment"))
-    # Past the follow-up, keep the average monthly survival rate seen so far.
-    rate = F.when(F.col("follow_up") > 0, F.pow(at_end, 1.0 / F.col("follow_up"))).otherwise(at_end)
-    extended = at_end * F.pow(rate, F.col("t") - F.col("follow_up"))
-    return dense.select(
-        "rfm_segment",
-        "t",
-        "follow_up",
-        F.when(F.col("t") <= F.col("follow_up"), F.col("_s")).otherwise(extended).alias("survival"),
+    churned = F.col("recency_days") > SILENT_DAYS
+    end = F.when(churned, F.date_add("last_activity_date", SILENT_DAYS + 1)).otherwise(ref_date)
+    now = current.select("customer_id", churned.alias("churned"), end.alias("_end"))
+    observed = past.where(F.col("recency_days") <= SILENT_DAYS).select("customer_id", "rfm_segment")
+    return observed.join(now, "customer_id").select(
+        "customer_id", "rfm_segment", "churned", F.datediff("_end", past_date(ref_date)).alias("follow_up_days")
     )
 
 
-def fitted_horizons(
-    past: DataFrame,
-    current: DataFrame,
-    last_activity: DataFrame,
-    ref_date: Column,
-    past_day: Column,
-    churn_gap: int = CHURN_GAP_MONTHS,
-    cap: int = HORIZON_CAP_MONTHS,
-) -> DataFrame:
-    """Per segment: the fitted horizon next to the assumed one, and current LTV under both.
+def fitted_horizons(past: DataFrame, current: DataFrame, ref_date: Column) -> DataFrame:
+    """One row per segment: its fitted and assumed horizon, and today's LTV under each.
 
-    ``past`` is the LTV scoring as of the past date, ``current`` the one at T.
+    ``past`` and ``current`` are segmented customers as of the past date and at
+    T, with the columns that :func:`lifetimes` needs; ``current`` also has
+    ``monetary_6mo``.
     """
-    life = lifetimes(past, last_activity, ref_date, past_day, churn_gap)
-    curves = km_curves(life, cap)
-    fitted = curves.where(F.col("t") >= 1).groupBy("rfm_segment").agg(
-        F.round(F.sum("survival"), 2).alias("fitted_horizon_months"), F.max("follow_up").alias("follow_up_months")
-    )
-    observed = life.groupBy("rfm_segment").agg(
-        F.count("*").cast("long").alias("observed_customers"), F.count_if("churned").cast("long").alias("churned")
+    life = lifetimes(past, current, ref_date).groupBy("rfm_segment").agg(
+        F.count("*").alias("observed_customers"),
+        F.count_if("churned").alias("churned_customers"),
+        (F.sum("follow_up_days") / MONTH_DAYS).alias("follow_up_months"),
     )
-    now = current.groupBy("rfm_segment").agg(
-        F.count("*").cast("long").alias("customers"), F.sum("monetary_6mo_inr").alias("_spend")
+    spend = current.groupBy("rfm_segment").agg(F.sum("monetary_6mo").cast(MONEY).cast("double").alias("_spend"))
+    segments = current.sparkSession.createDataFrame(
+        list(value.HORIZON_MONTHS.items()), "rfm_segment string, assumed_horizon bigint"
     )
-    assumed = F.create_map(*[x for k, v in value.HORIZON_MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    out = now.join(observed, "rfm_segment", "left").join(fitted, "rfm_segment", "left")
-    horizon = F.coalesce(F.col("fitted_horizon_months"), assumed[F.col("rfm_segment")].cast("double"))
-    zero = F.lit(0).cast("long")
+    out = segments.join(life, "rfm_segment", "left").join(spend, "rfm_segment", "left")
+    out = out.fillna(0, ["observed_customers", "churned_customers", "follow_up_months", "_spend"])
+    churned = F.col("churned_customers")
+    out = out.withColumn("fitted_horizon", F.when(churned > 0, F.col("follow_up_months") / churned))
     return out.select(
         "rfm_segment",
-        "customers",
-        F.coalesce("observed_customers", zero).alias("observed_customers"),
-        F.coalesce("churned", zero).alias("churned"),
-        F.col("follow_up_months").cast("long").alias("follow_up_months"),
-        assumed[F.col("rfm_segment")].cast("double").alias("assumed_horizon_months"),
-        horizon.alias("fitted_horizon_months"),
-        F.round(F.col("_spend") / 6.0 * assumed[F.col("rfm_segment")], 0).alias("total_ltv_assumed"),
-        F.round(F.col("_spend") / 6.0 * horizon, 0).alias("total_ltv_fitted"),
+        "observed_customers",
+        "churned_customers",
+        "follow_up_months",
+        "fitted_horizon",
+        "assumed_horizon",
+        (F.col("_spend") * F.col("assumed_horizon") / 6).alias("assumed_ltv"),
+        (F.col("_spend") * F.col("fitted_horizon") / 6).alias("fitted_ltv"),
     )

@@ -17,6 +17,7 @@ from custscope.operators import (
     activity,
     approx,
     churn,
+    curation,
     features,
     history,
     purchases,
@@ -39,6 +40,8 @@ from custscope.sources.tables import Sources, load_sources, load_tables
 RETENTION_TABLE, LTV_TABLE, CHURN_TABLE = "cohort_retention_results", "ltv_scores", "churn_risk_scores"
 #: Name of the materialized timeline.
 TIMELINE_TABLE = "customer_activity_unified"
+#: Name of the table of activity rows that belong to no hub customer.
+UNMATCHED_TABLE = "unmatched_activity"
 
 
 def _frame(src: Sources) -> DataFrame:
@@ -587,15 +590,37 @@ def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_ltv_horizon_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Kaplan-Meier remaining-lifetime horizons per RFM segment and the LTV they imply."""
+    """Remaining-lifetime horizons per RFM segment fitted from activity, and the LTV they imply."""
     src = load_sources(spark, folder)
     frame = _frame(src)
     t = activity.reference_date_value(frame)
-    p = survival.past_date(t)
-    past = lifecycle.ltv_scores(src.crm_customers, frame, as_of=p)
-    current = lifecycle.ltv_scores(src.crm_customers, frame)
-    last = frame.groupBy("customer_id").agg(F.max("activity_date").alias("last_activity_date"))
-    return survival.fitted_horizons(past, current, last, t, p)
+    past = lifecycle.hub_feature_table(src.crm_customers, frame, as_of=survival.past_date(t))
+    past = lifecycle.segmented(past.where(F.col("recency_days").isNotNull()))
+    current = lifecycle.segmented(lifecycle.hub_feature_table(src.crm_customers, frame))
+    return survival.fitted_horizons(past, current, t)
+
+
+def churn_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each churn tier who went silent in the 90 days after each month end."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    first, last = activity.date_range_values(frame)
+    tiers = history.churn_tier_history(src.crm_customers, frame, first, last)
+    return history.churn_backtest(tiers, frame, last)
+
+
+def curated_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The timeline with misspelt ids matched to the updated hub and repeated deliveries merged.
+
+    Input rows that match no customer are also written as table
+    ``unmatched_activity``, with their ids as stored.
+    """
+    src = load_sources(spark, folder)
+    updates = load_tables(spark, folder, ("crm_customer_updates",))["crm_customer_updates"]
+    hub = upsert.keyed_upsert(src.crm_customers, updates)
+    matched = curation.with_hub_id(curation.identified_rows(src.activity()), hub)
+    _publish(spark, matched.where(F.col("hub_id").isNull()).drop("hub_id"), UNMATCHED_TABLE)
+    return curation.merged_rows(matched)
 
 
 def cohort_revenue_retention_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,86 +1,3 @@
 -- Percent change between the churn periods.
-WITH timeline AS (
-    SELECT customer_id, transaction_date AS activity_date, 'transaction' AS source,
-           TRY_CAST(amount AS DECIMAL(38, 2)) AS spend
-    FROM transactions
-    UNION ALL SELECT customer_id, CAST(event_timestamp AS DATE), 'event', NULL FROM product_events
-    UNION ALL SELECT customer_id, session_date, 'web_session', NULL FROM web_sessions
-    UNION ALL SELECT customer_id, engagement_date, 'social', NULL FROM social_engagement
-    UNION ALL SELECT customer_id, interaction_date, 'support', NULL FROM support_interactions
-),
-ref AS (
-    SELECT max(activity_date) AS t FROM timeline
-),
-bounds AS (
-    SELECT t, (CAST(CAST(date_trunc('month', t) AS DATE) - to_months(CAST(6 AS INTEGER)) AS DATE) + CAST(day(t) - 1 AS INTEGER)) AS six, (CAST(CAST(date_trunc('month', t) AS DATE) - to_months(CAST(3 AS INTEGER)) AS DATE) + CAST(day(t) - 1 AS INTEGER)) AS three FROM ref
-),
-per_customer AS (
-    SELECT customer_id,
-           min(activity_date) AS first_date,
-           max(activity_date) AS last_date,
-           COUNT(DISTINCT CASE WHEN activity_date >= six THEN date_trunc('month', activity_date) END) AS freq,
-           sum(CASE WHEN activity_date >= six AND source = 'transaction' THEN spend END) AS spend_6mo,
-           COUNT(DISTINCT source) AS diversity,
-           count(*) FILTER (WHERE activity_date BETWEEN three AND t) AS last_n,
-           count(*) FILTER (WHERE activity_date BETWEEN six AND three) AS prior_n
-    FROM timeline AS x, bounds
-    GROUP BY customer_id
-),
-hub AS (
-    SELECT h.customer_id,
-           CAST(b.t - p.last_date AS BIGINT) AS recency_days,
-           CAST(COALESCE(p.freq, 0) AS BIGINT) AS frequency_months,
-           COALESCE(p.spend_6mo, 0) AS monetary,
-           CAST(COALESCE(p.diversity, 0) AS BIGINT) AS source_diversity,
-           CAST(COALESCE(p.last_n, 0) AS BIGINT) AS last_3mo_activity,
-           CAST(COALESCE(p.prior_n, 0) AS BIGINT) AS prior_3mo_activity
-    FROM crm_customers h
-    CROSS JOIN bounds b
-    LEFT JOIN per_customer p ON p.customer_id = h.customer_id
-),
-tiles AS (
-    SELECT *,
-           CAST(6 - ntile(5) OVER (ORDER BY recency_days ASC NULLS FIRST, customer_id) AS BIGINT) AS r_score,
-           CAST(ntile(5) OVER (ORDER BY frequency_months, customer_id) AS BIGINT) AS f_score,
-           CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS BIGINT) AS m_score
-    FROM hub
-),
-segmented AS (
-    SELECT *,
-           r_score + f_score + m_score AS rfm_total,
-           CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champion'
-                WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal'
-                WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk (was active)'
-                WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
-                ELSE 'Developing' END AS rfm_segment
-    FROM tiles
-),
-valued AS (
-    SELECT *,
-           CAST(monetary * 100 AS BIGINT)
-             * CASE rfm_segment WHEN 'Champion' THEN 24 WHEN 'Loyal' THEN 12
-                                WHEN 'At Risk (was active)' THEN 4 WHEN 'Lost' THEN 1 ELSE 6 END AS ltv_cents,
-           1000 * (last_3mo_activity - prior_3mo_activity) AS change_units
-    FROM segmented
-),
-scored AS (
-    SELECT *,
-           CAST(monetary AS DOUBLE) AS monetary_6mo_inr,
-           CAST(sign(ltv_cents) * ((2 * abs(ltv_cents) + 600) // 1200) AS DOUBLE) AS estimated_ltv_inr,
-           CASE WHEN prior_3mo_activity = 0 THEN NULL
-                ELSE CAST(sign(change_units) * ((2 * abs(change_units) + prior_3mo_activity)
-                                               // (2 * prior_3mo_activity)) AS DOUBLE) / 10
-           END AS activity_change_pct
-    FROM valued
-),
-scored_tiers AS (
-    SELECT *,
-           CASE WHEN recency_days > 90 THEN 'CRITICAL'
-                WHEN activity_change_pct <= -35 AND recency_days > 30 THEN 'CRITICAL'
-                WHEN activity_change_pct <= -35 THEN 'AT_RISK'
-                WHEN recency_days > 45 THEN 'AT_RISK'
-                WHEN activity_change_pct <= -15 THEN 'MONITOR'
-                ELSE 'HEALTHY' END AS churn_risk_tier
-    FROM scored
-)
+{scored}
 SELECT customer_id, recency_days, last_3mo_activity, prior_3mo_activity, activity_change_pct FROM scored_tiers

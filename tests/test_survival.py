@@ -1,28 +1,41 @@
-"""Kaplan-Meier curves against a brute-force computation on made-up lifetimes."""
+"""Fitted horizons of made-up customers, worked out by hand."""
 
 from __future__ import annotations
 
-from custscope.operators.survival import km_curves
+import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
-def brute_km(rows, cap):
-    s, out = 1.0, {0: 1.0}
-    durations = sorted({d for d, _ in rows})
-    by_t = {}
-    for t in range(1, max(durations) + 1):
-        at_risk = sum(1 for d, _ in rows if d >= t)
-        events = sum(1 for d, c in rows if d == t and c)
-        if at_risk:
-            s *= 1 - events / at_risk
-        by_t[t] = s
-    out.update(by_t)
-    return out
+from custscope.operators.survival import MONTH_DAYS, fitted_horizons
 
+T = dt.date(2025, 12, 31)
 
-def test_km_curve_matches_brute_force(spark):
-    rows = [(1, True), (2, True), (2, False), (3, True), (4, False), (4, False), (5, True), (6, False)]
-    df = spark.createDataFrame([(f"c{i}", "Loyal", c, d) for i, (d, c) in enumerate(rows)], "customer_id string, rfm_segment string, churned boolean, duration bigint")
-    got = {r["t"]: r["survival"] for r in km_curves(df, cap=6).collect()}
-    exp = brute_km(rows, 6)
-    for t in range(0, 7):
-        assert abs(got[t] - exp[t]) < 1e-9, t
+
+def test_horizons_by_hand(spark):
+    # Follow-up starts on 2024-12-31.  c3 was silent for over 90 days by then and is not observed.
+    past = [("c1", "Loyal", 10), ("c2", "Loyal", 90), ("c3", "Loyal", 91), ("c4", "Champion", 0)]
+    now = [
+        ("c1", "Loyal", 5, dt.date(2025, 12, 26), 60.0),
+        ("c2", "Lost", 456, dt.date(2024, 10, 1), 0.0),
+        ("c3", "Lost", 500, dt.date(2024, 8, 18), 0.0),
+        ("c4", "Champion", 90, dt.date(2025, 10, 2), 120.0),
+        ("c5", "Loyal", 1, dt.date(2025, 12, 30), 30.0),
+    ]
+    got = fitted_horizons(
+        spark.createDataFrame(past, "customer_id string, rfm_segment string, recency_days bigint"),
+        spark.createDataFrame(
+            now, "customer_id string, rfm_segment string, recency_days bigint, last_activity_date date, monetary_6mo double"
+        ),
+        F.lit(T),
+    )
+    rows = {r["rfm_segment"]: r for r in got.collect()}
+    assert len(rows) == 5
+    loyal, champion, lost = rows["Loyal"], rows["Champion"], rows["Lost"]
+    # c1 is followed for 365 days, c2 until 91 days after its last activity: one churned customer.
+    assert (loyal["observed_customers"], loyal["churned_customers"]) == (2, 1)
+    assert loyal["fitted_horizon"] == pytest.approx((365 + 0) / MONTH_DAYS)
+    assert loyal["assumed_ltv"] == pytest.approx(90 * 12 / 6)
+    assert loyal["fitted_ltv"] == pytest.approx(90 * 12 / 6)
+    assert champion["observed_customers"] == 1 and champion["fitted_horizon"] is None and champion["fitted_ltv"] is None
+    assert (lost["observed_customers"], lost["follow_up_months"], lost["assumed_ltv"]) == (0, 0.0, 0.0)
