@@ -288,16 +288,15 @@ def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split activity tables into valid and quarantined rows; write both; count per reason.
 
     Each table is written once to a fresh folder under the warehouse,
-    partitioned by ``status`` (``valid`` or ``quarantined``); quarantined rows
-    carry their ``reason``.  Counts are observed on that same write, so they
+    partitioned by ``status`` (``valid`` or ``quarantined``); rows carry their
+    ``table_name`` and quarantined ones their ``reason``.  Counts are observed on that same write, so they
     describe exactly the rows written.
     """
     src = load_sources(spark, folder)
     root = f"{warehouse_root(spark)}/quarantine/{new_run_id()}"
     counts = []
     for table, df in src.activity().items():
-        classified = quality.classify_rows(table, df, src.crm_customers)
-        rows = quality.expand_copies(classified)
+        rows = quality.classify_rows(table, quality.with_row_identity(df), src.crm_customers)
         reason = F.coalesce(F.col("reason"), F.lit("valid"))
         obs = Observation(f"quarantine_{table}")
         observed = rows.observe(

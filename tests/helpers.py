@@ -9,6 +9,9 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from custscope.sources.storage import checkpointed
 
 TABLES = (
     "crm_customers",
@@ -31,6 +34,11 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a distinct number per row as ``_row``, fixed by a checkpoint."""
+    return checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def _norm(v: object) -> object:
     if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custscope.operators import activity, features, quality
 from custscope.sources.schemas import SCHEMAS
+from tests.helpers import numbered
 
 D = dt.date
 
@@ -69,10 +70,9 @@ def test_features_with_a_heavy_customer(spark):
 
 def test_quarantine_with_a_hot_key(spark):
     hub = spark.createDataFrame([("a", D(2025, 1, 1), "smb", "West", "partner")], SCHEMAS["crm_customers"])
-    rows = [("t1", "a", D(2025, 2, 1), 10.0, "home", "web")] * 500 + [("t1", "a", D(2025, 2, 2), 11.0, "home", "web")] * 250
+    rows = [("t1", "a", D(2025, 2, 1), 10.0, "home", "web")] * 100_500 + [("t1", "a", D(2025, 2, 2), 11.0, "home", "web")] * 250
     rows += [(f"u{i}", "a", D(2025, 3, 1), 5.0, "home", "web") for i in range(250)]
     tx = spark.createDataFrame(rows, SCHEMAS["transactions"]).repartition(5)
-    classified = quality.classify_rows("transactions", tx, hub)
-    counts = {r["reason"]: r["n_rows"] for r in quality.quarantine_counts({"transactions": classified}).collect()}
-    assert counts == {"valid": 251, "duplicate_key": 749}
-    assert quality.expand_copies(classified).count() == 1000
+    classified = quality.classify_rows("transactions", numbered(tx), hub)
+    counts = {r["reason"]: r["count"] for r in classified.groupBy("reason").count().collect()}
+    assert counts == {None: 251, "duplicate_key": 100_749}
