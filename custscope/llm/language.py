@@ -52,11 +52,15 @@ def fit(labelled: DataFrame, training: int = TRAINING, landmarks: int = LANDMARK
     texts are ignored.
     """
     labelled = labelled.where("lang is not null and text != ''").select("lang", "text")
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    chosen = Window.partitionBy("lang").orderBy("at")
     # Only places are ranked; the texts themselves stay where they are until few are left.
-    marks = labelled.select("lang", F.xxhash64("text").alias("at")).distinct().join(common, "lang")
-    marks = marks.withColumn("turn", F.row_number().over(chosen)).where(F.col("turn") <= training).drop("turn")
+    marks = labelled.select("lang", F.xxhash64("text").alias("at")).distinct()
+    common = marks.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    # Hashes are spread evenly, so the least ``training`` of them lie below this share of the range,
+    # and a language sends about twice as many as needed to the task that ranks them.
+    below = (F.col("at") / 2.0**64 + 0.5) * F.col("count") <= 2 * training + 50
+    chosen = Window.partitionBy("lang").orderBy("at")
+    marks = marks.join(common, "lang").where(below).select("lang", "at", F.row_number().over(chosen).alias("turn"))
+    marks = marks.where(F.col("turn") <= training).drop("turn")
     rows = labelled.withColumn("at", F.xxhash64("text")).join(F.broadcast(marks), ["lang", "at"])
     sample = rows.select("lang", "at", "text").mapInArrow(_grams, "lang string, at long, grams array<int>")
     sample = sample.dropDuplicates(["lang", "at"]).toPandas().sort_values(["lang", "at"], ignore_index=True)
