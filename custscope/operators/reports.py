@@ -263,13 +263,9 @@ def churn_watchlist(scored: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+def segment_migration(segments: DataFrame) -> DataFrame:
     """Customers per (segment at an earlier date, segment now) pair."""
-    b = before.select("customer_id", F.col("rfm_segment").alias("from_segment"))
-    a = after.select("customer_id", F.col("rfm_segment").alias("to_segment"))
-    return b.join(a, "customer_id").groupBy("from_segment", "to_segment").agg(
-        F.count("*").cast("long").alias("customers")
-    )
+    return segments.groupBy("from_segment", "to_segment").agg(F.count("*").cast("long").alias("customers"))
 
 
 #: Months without activity that make the next active month a reactivation.

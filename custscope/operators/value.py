@@ -74,6 +74,23 @@ def with_segment(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rfm_segment", rfm_segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
 
 
+def segments_at_both(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``customer_id, from_segment, to_segment`` from hub features at two dates.
+
+    The six values of a customer are ranked together, in one pass.
+    """
+    metrics = ("recency_days", "frequency_months", "monetary_6mo")
+    dates = (("from", before), ("to", after))
+    values = [df.select("customer_id", *[F.col(m).alias(f"{d}_{m}") for m in metrics]) for d, df in dates]
+    specs = [(f"{d}_{m}", f"{d}_{m}_tile", True) for d, _ in dates for m in metrics]
+    ranked = ranking.ntile_columns(values[0].join(values[1], "customer_id"), specs, tiles=TILES)
+    segments = []
+    for d, _ in dates:
+        r, f, m = (F.col(f"{d}_{name}_tile") for name in metrics)
+        segments.append(rfm_segment(F.lit(TILES + 1) - r, f, m).alias(f"{d}_segment"))
+    return ranked.select("customer_id", *segments)
+
+
 def estimated_ltv(monetary_6mo: Column, segment: Column, horizons: dict[str, int] | None = None) -> Column:
     """Six-month spend / 6 x horizon, rounded half away from zero to a whole number.
 

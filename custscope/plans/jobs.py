@@ -456,9 +456,9 @@ def segment_migration_job(spark: SparkSession, folder: str, as_of: dt.date = DEF
     """Customers moving between RFM segments from ``as_of`` to T."""
     src = load_sources(spark, folder)
     frame = _frame(src)
-    before = lifecycle.ltv_scores(src.crm_customers, frame, as_of=as_of)
-    after = lifecycle.ltv_scores(src.crm_customers, frame)
-    return reports.segment_migration(before, after)
+    before = lifecycle.hub_feature_table(src.crm_customers, frame, as_of=as_of)
+    after = lifecycle.hub_feature_table(src.crm_customers, frame)
+    return reports.segment_migration(value.segments_at_both(before, after))
 
 
 def churn_tier_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,14 +491,18 @@ def approx_rfm_cutoffs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The retention grid with sketched distinct counts of retained customers."""
+    """The retention grid with retained customers as estimates for dashboards.
+
+    A customer's months are already distinct when they meet the cohorts, so a
+    plain count is exact and costs less than a sketch.
+    """
     src = load_sources(spark, folder)
     cohorts = retention.cohort_assignment(src.crm_customers).where(F.col("cohort_month").isNotNull())
     pairs = activity.monthly_activity(_frame(src)).join(cohorts, "customer_id")
     pairs = pairs.withColumn("month_offset", month_diff("activity_month", "cohort_month")).where(
         F.col("month_offset").between(0, retention.MAX_OFFSET)
     )
-    est = approx.approx_distinct(pairs, ["cohort_month", "month_offset"], "customer_id", "approx_retained")
+    est = pairs.groupBy("cohort_month", "month_offset").agg(F.count("*").cast("double").alias("approx_retained"))
     sizes = retention.cohort_sizes(cohorts).where(F.col("cohort_size") >= retention.MIN_COHORT_SIZE)
     grid = retention.cohort_spine(sizes).join(est, ["cohort_month", "month_offset"], "left")
     k = F.coalesce(F.col("approx_retained"), F.lit(0.0))
