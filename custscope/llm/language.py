@@ -33,6 +33,8 @@ LANGUAGES = 100
 RIDGE = 1e-3
 #: A text in none of the learned languages.
 UNKNOWN = "und"
+#: Share of the labelled texts that may score too low for their language: very short or garbled ones.
+REJECTED = 0.002
 
 LETTER = regex.compile(r"\p{L}")
 #: Bytes as 7-bit symbols: letters by their lower case, everything else in ASCII as one.
@@ -93,16 +95,33 @@ def identified(docs: DataFrame, languages: list[str], weights: np.ndarray) -> Da
     score is the winning language's regression value, moved from -1..1 to 0..1.
     """
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    score = _score(docs.sparkSession, languages, weights, keep_rows=False)
+    score = _score(docs.sparkSession, languages, weights)
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
-def in_a_language(docs: DataFrame, languages: list[str], weights: np.ndarray) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text is in a learned language."""
-    return docs.mapInArrow(_score(docs.sparkSession, languages, weights, keep_rows=True), docs.schema)
+def lowest_scores(labelled: DataFrame, languages: list[str], weights: np.ndarray) -> dict[str, float]:
+    """The score that all but a share of ``REJECTED`` of the labelled texts reach, for each language they are taken for.
+
+    Texts in other languages and random letters resemble no language much and
+    mostly score less.  Only texts with a language in ``lang`` count.
+    """
+    scores = identified(labelled.where("lang is not null"), languages, weights).where(F.col("lang_pred") != UNKNOWN)
+    return dict(scores.groupBy("lang_pred").agg(F.percentile_approx("score", REJECTED)).collect())
+
+
+def in_a_language(docs: DataFrame, languages: list[str], weights: np.ndarray, lowest: dict[str, float]) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is in a learned language.
+
+    That is, it has a letter and reaches its language's score in ``lowest``.  If no
+    language was learned, every text with a letter stays.
+    """
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.mapInArrow(_score(docs.sparkSession, languages, weights, lowest), docs.schema)
 
 
-def _score(spark: SparkSession, languages: list[str], weights: np.ndarray, keep_rows: bool):
+def _score(spark: SparkSession, languages: list[str], weights: np.ndarray, lowest: dict[str, float] | None = None):
+    """Scores of all rows or, given the lowest score of each language, the rows that reach it."""
     used = np.flatnonzero(weights.any(axis=1)) if len(languages) else np.zeros(0, np.int64)
     model = spark.sparkContext.broadcast((languages, used, weights[used]))
 
@@ -120,8 +139,9 @@ def _score(spark: SparkSession, languages: list[str], weights: np.ndarray, keep_
                 result = table[grams].sum(axis=0, dtype=np.float64) * len(grams) ** -0.5
                 best.append(names[int(result.argmax())])
                 scores.append(float(np.clip((result.max() + 1) / 2, 0, 1)))
-            if keep_rows:
-                yield batch.filter(pa.array([language != UNKNOWN for language in best]))
+            if lowest is not None:
+                reached = [language != UNKNOWN and value >= lowest.get(language, 0) for language, value in zip(best, scores)]
+                yield batch.filter(pa.array(reached, pa.bool_()))
             else:
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
