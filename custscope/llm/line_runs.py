@@ -4,9 +4,14 @@ Every line of every document is a suffix of its document's line sequence.  The
 suffixes are sorted by prefix doubling: a rank by their first 2^k lines and the
 rank of the suffix 2^k lines further on give the order by 2^(k+1) lines.
 Suffixes of equal rank form a longest-common-prefix interval, that is, a run of
-lines that occurs more than once; the others leave the array.  In every interval
-the earliest copy of the run stays, and the lines of later copies are deleted.
-Overlapping deletions add up to the maximal repeated runs.
+lines that occurs more than once; the others leave the array.
+
+A repeated run is long enough if it has a number of characters in all.  Such a run
+is covered by its shortest parts that are long enough, one from each line onward
+and one up to each line.  Every part is looked up by two ranks, of the largest
+power of two of lines at its start and at its end.  The earliest copy of a part
+stays, and the lines of later copies are deleted, which adds up to the maximal
+repeated runs.
 
 Everything here is DataFrame operations; no step brings the copies of a line,
 however many, into one task.
@@ -14,7 +19,7 @@ however many, into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custscope.llm.store import attached, written
@@ -26,17 +31,19 @@ CHARS = 40
 def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
     """Lines that only repeat an earlier run: ``doc_id`` and ``gone``, their numbers from 0, for documents that have any.
 
-    A run is 1, 2, 4, 8 or more (a power of two) consecutive lines of one
-    document with at least ``min_chars`` characters in all.  Of equal runs the one
-    in the document with the smallest ``doc_id``, and there the first, stays; the
-    lines of all others are listed.  Null texts have no lines; rows without an id
-    are left alone; rows that share an id count as one document.
+    A run is any number of consecutive lines of one document with at least
+    ``min_chars`` characters in all.  Of equal runs the one in the document with the
+    smallest ``doc_id``, and there the first, stays; the lines of all others are
+    listed.  Null texts have no lines; rows without an id are left alone; rows that
+    share an id count as one document.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    lines = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     # Two hashes with different seeds stand for the line itself.
     suffixes = written(
         lines.select(
             "doc_id",
+            "row",
             "line",
             F.xxhash64("content").alias("head"),
             F.xxhash64(F.lit(1), "content").alias("tail"),
@@ -44,38 +51,40 @@ def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
         ),
         "line-suffixes",
     )
+    parts = None
     length, copies = 1, []
     while True:
-        ranked = _sorted_intervals(suffixes)
-        suffixes = written(
-            suffixes.join(ranked, ["head", "tail"]).select(
-                "doc_id",
-                "line",
-                "rank",
-                "chars",
-                ((F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))).alias("later"),
-            ),
-            "ranked-suffixes",
-        )
-        later = suffixes.where(F.col("later") & (F.col("chars") >= min_chars))
-        copies.append(later.select("doc_id", F.explode(F.sequence("line", F.col("line") + length - 1)).alias("line")))
-        if suffixes.where(F.col("chars") < min_chars).isEmpty():
-            break  # longer runs consist of runs that were judged already
-        following = suffixes.select(
-            "doc_id",
-            (F.col("line") - length).alias("line"),
-            F.col("rank").alias("tail"),
-            F.col("chars").alias("more"),
-        )
-        suffixes = (
-            suffixes.join(following, ["doc_id", "line"])
-            .select("doc_id", "line", F.col("rank").alias("head"), "tail", (F.col("chars") + F.col("more")).alias("chars"))
-        )
+        ranks = _sorted_intervals(suffixes, ["head", "tail"])
+        columns = ["doc_id", "row", "line", "rank"] + ["chars"] * (length == 1)
+        later = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
+        suffixes = written(suffixes.join(ranks, ["head", "tail"]).select(*columns, later.alias("later")), "ranked-suffixes")
+        if parts is None:
+            copies.append(suffixes.where(F.col("later") & (F.col("chars") >= min_chars)).select("doc_id", "line", F.lit(1).alias("size")))
+            parts = _shortest_parts(suffixes, min_chars)
+        else:
+            now = parts.where(F.col("size") < 2 * length)
+            end = suffixes.select("row", (F.col("line") + length).alias("end"), F.col("rank").alias("tail"))
+            now = now.withColumn("end", F.col("line") + F.col("size"))
+            now = now.join(suffixes.select("row", "line", F.col("rank").alias("head")), ["row", "line"]).join(end, ["row", "end"])
+            now = written(now.select("doc_id", "line", "size", "head", "tail"), "line-parts")
+            again = now.join(_sorted_intervals(now, ["size", "head", "tail"]), ["size", "head", "tail"])
+            copies.append(again.where(later).select("doc_id", "line", "size"))
+            parts = parts.where(F.col("size") >= 2 * length)
+        if parts.isEmpty():
+            break
+        following = suffixes.select("row", (F.col("line") - length).alias("line"), F.col("rank").alias("tail"))
+        suffixes = suffixes.withColumnRenamed("rank", "head").join(following, ["row", "line"]).select("doc_id", "row", "line", "head", "tail")
         length *= 2
     every = copies[0]
     for more in copies[1:]:
         every = every.union(more)
-    return every.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    # Overlapping copies list each line once.
+    before = Window.partitionBy("doc_id").orderBy("line", "size").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("line") + F.col("size")
+    start = F.greatest("line", F.max(end).over(before))
+    fresh = every.select("doc_id", start.alias("start"), end.alias("end")).where("start < end")
+    gone = fresh.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    return gone.groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
@@ -104,14 +113,38 @@ def without_repeated_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return without_repeated_lines(docs).select("doc_id", "lines_before", "lines_deleted", "text")
 
 
-def _sorted_intervals(suffixes: DataFrame) -> DataFrame:
+def _shortest_parts(suffixes: DataFrame, min_chars: int) -> DataFrame:
+    """Shortest runs of two or more lines with ``min_chars`` characters, from every line onward and up to every line.
+
+    Only lines that occur more than once are in ``suffixes``, so a part must not
+    reach over a gap between them.  Returns ``doc_id``, ``row``, ``line`` and ``size``.
+    """
+    in_order = Window.partitionBy("row").orderBy("line")
+    block = Window.partitionBy("row", "block")
+    lines = suffixes.select("doc_id", "row", "line", "chars", (F.col("line") - F.row_number().over(in_order)).alias("block"))
+    after = F.sum("chars").over(block.orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.withColumn("after", after).withColumn("before", F.col("after") - F.col("chars"))
+    # Each line asks for the nearest line whose running total is min_chars away; one pass per direction answers.
+    point = lambda at, line, asks: F.struct(at.alias("at"), line.alias("known"), asks.alias("asks"))
+    line, nobody = F.col("line"), F.lit(None).cast("int")
+    onward = lines.select("doc_id", "row", "block", F.inline(F.array(
+        point(F.col("after"), line, nobody), point(F.col("before") + min_chars, nobody, line))))
+    onward = onward.withColumn("last", F.min("known").over(block.orderBy(F.desc("at")))).select("doc_id", "row", F.col("asks").alias("line"), "last")
+    back = lines.select("doc_id", "row", "block", F.inline(F.array(
+        point(F.col("before"), line, nobody), point(F.col("after") - min_chars, nobody, line))))
+    back = back.withColumn("line", F.max("known").over(block.orderBy("at"))).select("doc_id", "row", "line", F.col("asks").alias("last"))
+    parts = onward.union(back).where("line < last").distinct()
+    return written(parts.select("doc_id", "row", "line", (F.col("last") - F.col("line") + 1).alias("size")), "shortest-parts")
+
+
+def _sorted_intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that several suffixes share, with a rank that follows their sort order and their earliest copy."""
-    per_document = suffixes.groupBy("head", "tail", "doc_id").agg(F.min("line").alias("line"), F.count("*").alias("n"))
+    per_document = suffixes.groupBy(*keys, "doc_id").agg(F.min("line").alias("line"), F.count("*").alias("n"))
     intervals = (
-        per_document.groupBy("head", "tail")
+        per_document.groupBy(*keys)
         .agg(F.min("doc_id").alias("first_doc"), F.min_by("line", "doc_id").alias("first_line"), F.sum("n").alias("n"))
         .where("n > 1")
         .drop("n")
     )
-    in_order = intervals.repartitionByRange("head", "tail").sortWithinPartitions("head", "tail")
+    in_order = intervals.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return written(in_order.withColumn("rank", F.monotonically_increasing_id()), "intervals")
