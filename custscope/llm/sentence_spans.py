@@ -21,9 +21,10 @@ from custscope.llm.store import attached, written
 #: Fewest sentences and fewest words of a span; less is a stock phrase.
 SENTENCES = 2
 WORDS = 25
-#: One word in this many also ends a sentence, the same word everywhere, so that
-#: long unpunctuated text has places to cut.
-CUT_WORDS = 16
+#: Of this many consecutive words, the one with the smallest hash also ends a sentence.
+#: Equal passages are cut at the same words, wherever they begin, and no sentence is
+#: longer, so that any shared run of 51 words holds a span of 25 in whole sentences.
+CUT_WORDS = 6
 
 SENTENCE_END = np.zeros(256, bool)
 SENTENCE_END[[ord(c) for c in ".!?"]] = True
@@ -34,8 +35,8 @@ def without_repeated_spans(docs: DataFrame, sentences: int = SENTENCES, min_word
 
     ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.  A
     sentence ends after ``.``, ``!`` or ``?`` followed by white space, or at a
-    line end, and after one word in ``CUT_WORDS``, chosen by its hash.  From every
-    sentence a span runs on, and to every sentence one runs up, until it has
+    line end, and after the word with the smallest hash of every ``CUT_WORDS``
+    consecutive ones.  From every sentence a span runs on, and to every sentence one runs up, until it has
     ``sentences`` sentences and ``min_words`` words.  Spans are equal if their
     words are, ignoring ASCII case and punctuation.  Of equal spans the one in the
     document with the smallest id, and there the first, stays whole.
@@ -75,7 +76,7 @@ def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     if not len(starts):
         return *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), offsets
     opens = np.ones(len(starts), bool)
-    opens[1:] = (stop[starts[1:]] > stop[ends[:-1]]) | (owner[1:] != owner[:-1]) | (tokens[:-1] % np.uint64(CUT_WORDS) == 0)
+    opens[1:] = (stop[starts[1:]] > stop[ends[:-1]]) | (owner[1:] != owner[:-1]) | _least_of_neighbours(tokens, owner)[:-1]
     first_word = np.flatnonzero(opens)
     counts = np.diff(np.append(first_word, len(starts)))
     place = np.arange(len(starts)) - np.repeat(first_word, counts)
@@ -88,6 +89,21 @@ def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return begin, finish, counts, hashes, firsts, offsets
 
 
+def _least_of_neighbours(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which words have the smallest hash of some ``CUT_WORDS`` consecutive words of their text."""
+    least = np.zeros(len(tokens), bool)
+    count = len(tokens) - CUT_WORDS + 1
+    if count < 1:
+        return least
+    smallest = tokens[:count].copy()
+    for i in range(1, CUT_WORDS):
+        np.minimum(smallest, tokens[i : i + count], out=smallest)
+    within = owner[:count] == owner[CUT_WORDS - 1 :]
+    for i in range(CUT_WORDS):
+        least[i : i + count] |= within & (tokens[i : i + count] == smallest)
+    return least
+
+
 def _span_list(
     counts: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, sentences: int, min_words: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
