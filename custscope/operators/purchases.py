@@ -37,6 +37,17 @@ def cart_conversion(events: DataFrame, transactions: DataFrame, days: int = 7) -
     return months.select("month", "cart_days", "converted_days", share.alias("conversion_pct"), "avg_days_to_purchase")
 
 
+def last_changes(updates: DataFrame) -> DataFrame:
+    """``customer_id`` and ``changes``, the time and segment of the customer's last change on each day.
+
+    Purchases have dates only, so earlier changes of a day never decide, and a list
+    is no longer than the number of days, however many changes a customer has.
+    """
+    last = F.max(F.struct("updated_at", "segment")).alias("change")
+    daily = updates.groupBy("customer_id", F.to_date("updated_at").alias("day")).agg(last)
+    return daily.groupBy("customer_id").agg(F.collect_list("change").alias("changes"))
+
+
 def segment_revenue_at_purchase(customers: DataFrame, transactions: DataFrame, updates: DataFrame) -> DataFrame:
     """Monthly revenue by the segment that each customer held on the day of purchase.
 
@@ -45,10 +56,7 @@ def segment_revenue_at_purchase(customers: DataFrame, transactions: DataFrame, u
     ``month, segment, purchases, customers, revenue``; refunds count with their
     sign.
     """
-    changes = updates.groupBy("customer_id", "updated_at").agg(F.max("segment").alias("segment"))
-    changes = changes.groupBy("customer_id").agg(F.collect_list(F.struct("updated_at", "segment")).alias("changes"))
-    # A customer has a handful of changes, so they travel with the hub row.
-    hub = customers.select("customer_id", "segment").join(changes, "customer_id", "full")
+    hub = customers.select("customer_id", "segment").join(last_changes(updates), "customer_id", "full")
     sales = transactions.select("customer_id", "transaction_date", to_cents(F.col("amount")).alias("amount")).join(hub, "customer_id", "left")
     due = F.array_max(F.filter("changes", lambda c: F.to_date(c.updated_at) <= F.col("transaction_date")))
     held = sales.withColumn("change", due).withColumn(
