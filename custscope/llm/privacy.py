@@ -1,12 +1,12 @@
 """Personal data, and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form.  Other words can reveal them: a project name that only ever stands beside
-one address is as good as the address.  How strongly a term reveals a protected
+form.  Other words can reveal them: a project name that only ever shares a document
+with one address is as good as the address.  How strongly a term reveals a protected
 value is estimated over the whole corpus, as the pointwise mutual information
 between the term's occurrence in a document and the value's, relative to its
 greatest possible value.  Terms above the disclosure threshold are marked
-wherever they stand near the value, and are generalised in the redacted text.
+wherever they occur, and are generalised in the redacted text.
 """
 
 from __future__ import annotations
@@ -20,29 +20,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custscope.llm.arrays import ALPHANUMERIC, small_batches, words
+from custscope.llm.arrays import ALPHANUMERIC, run_hashes, small_batches, words
 from custscope.llm.store import membership, passing, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Words looked at on either side of a protected value.
+#: Words on either side of a term that make up its surroundings, which are the same in copies of a text.
 NEARBY = 4
 #: Different surroundings in which a term and a value must have met.
 SURROUNDINGS = 3
 #: Share of the greatest possible mutual information from which a term discloses.
 DISCLOSURE = 0.9
+#: Slots, as a power of two, of the tables that hold how frequent terms and values are.
+SLOT_BITS = 22
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-FOUND = (
-    "doc_id {id}, spans array<struct<start:int,rank:int,end:int>>, "
-    "near array<struct<value:long,term:long,around:long,start:int,end:int>>"
-)
+FOUND = "doc_id {id}, spans array<struct<start:int,rank:int,end:int>>, hits array<struct<term:long,start:int,end:int>>"
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -55,28 +54,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
     255, a wrong number of digits or a wrong check digit are dropped.  Null and
     empty texts have no spans.
     """
+    disclosing = written(_disclosing_terms(docs), "disclosing-terms")
     shape = FOUND.format(id=docs.select("doc_id").schema[0].dataType.simpleString())
-    found = written(docs.select("doc_id", "text").mapInArrow(_find, shape), "personal-data")
+    found = written(docs.select("doc_id", "text").mapInArrow(_find(membership(disclosing)), shape), "personal-data")
     # Rows of a written table keep their order within a file, so this numbers them the same way each time.
     found = found.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), "*")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-
-    met = near.groupBy("value", "term").agg(F.count_distinct("row").alias("both"), F.count_distinct("around").alias("surroundings"))
-    met = written(met.where(F.col("surroundings") >= SURROUNDINGS), "terms-near-values")
-    values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
-    counts = docs.select("text").mapInArrow(_count(membership(met.select("term"))), "term long, n long")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    chance = F.col("with_value") / F.col("total") * F.col("with_term") / F.col("total")
-    share = F.col("both") / F.col("total")
-    # Mutual information over its greatest value, 1 where term and value only occur together.
-    disclosing = (
-        met.join(values, "value").join(counts, "term").join(F.broadcast(total))
-        .where((share < 1) & (F.log(share / chance) / -F.log(share) >= DISCLOSURE))
-        .select("value", "term")
-    )
-    terms = near.join(disclosing, ["value", "term"]).groupBy("row").agg(
-        F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")).alias("terms")
+    hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+    terms = hits.join(disclosing, "term").groupBy("row").agg(
+        F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")).alias("terms")
     )
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     return found.join(terms, "row", "left").select(
@@ -84,6 +69,51 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def _disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Hashes (``term``) of the words that disclose some value, from all words of the documents that hold one."""
+    holders = written(docs.select("text").mapInArrow(_hold, "text string, values array<long>"), "documents-with-values")
+    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
+    values = written(values.where(F.col("with_value") >= SURROUNDINGS), "repeated-values")
+    counts = docs.select("text").mapInArrow(_count, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
+    counts = written(counts.where(F.col("with_term") >= SURROUNDINGS), "repeated-terms")
+    total = docs.count()
+    wanted = _wanted_levels(_levels(values, "value", "with_value"), total)
+    pairs = holders.mapInArrow(_meet(wanted, _levels(counts, "term", "with_term")), "value long, term long, around long")
+    met = pairs.groupBy("value", "term").agg(F.count("*").alias("both"), F.count_distinct("around").alias("surroundings"))
+    met = met.where(F.col("surroundings") >= SURROUNDINGS)
+    chance = F.col("with_value") / total * F.col("with_term") / total
+    share = F.col("both") / total
+    # Mutual information over its greatest value, 1 where term and value only occur together.
+    strong = (share < 1) & (F.log(share / chance) / -F.log(share) >= DISCLOSURE)
+    return met.join(values, "value").join(counts, "term").where(strong).select("term").distinct()
+
+
+def _levels(counts: DataFrame, key: str, n: str) -> np.ndarray:
+    """For every slot of the hashes in ``key`` a bit per power of two that a count ``n`` there has reached last."""
+    rows = (
+        counts.groupBy(F.shiftrightunsigned(key, 64 - SLOT_BITS).cast("int").alias("slot"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, least(length(bin({n})) - 1, 31))")).alias("levels"))
+        .toPandas()
+    )
+    levels = np.zeros(1 << SLOT_BITS, np.uint32)
+    levels[rows["slot"].to_numpy(np.int64)] = rows["levels"].to_numpy(np.int64).astype(np.uint32)
+    return levels
+
+
+def _wanted_levels(values: np.ndarray, total: int) -> np.ndarray:
+    """For every slot of values the levels of the terms that can disclose one: the others are too frequent or too rare."""
+    wanted = np.zeros_like(values)
+    rarity = lambda n: np.log(max(total / n, 1))
+    for i in range(32):
+        fits = 0
+        for j in range(32):
+            low, high = sorted((i, j))
+            if low == high or rarity(2**high) >= DISCLOSURE * rarity(2 ** (low + 1) - 1) - 1e-9:
+                fits |= 1 << j
+        wanted[(values >> np.uint32(i) & np.uint32(1)) > 0] |= np.uint32(fits)
+    return wanted
+
+
 def redacted(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
     """``text`` with every span of (start, rank, end) replaced by its kind, as in ``[email]``; overlaps merge into the first."""
     if text is None:
@@ -145,46 +175,86 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _nearby(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """The words next to a span, on both sides, without those that a cut at 200 characters may have split."""
-    left, right = max(0, start - 200), min(len(text), end + 200)
-    before = [m for m in WORD.finditer(text, left, start) if m.start() > left or not left][-NEARBY:]
-    after = [m for m in WORD.finditer(text, end, right) if m.end() < right or right == len(text)][:NEARBY]
-    return [(m[0].lower(), m.start(), m.end()) for m in [*before, *after]]
+def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with spaces in place of every span."""
+    out, at = [], 0
+    for start, _, end in spans:
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join([*out, text[at:]])
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32())]))
-    beside = pa.list_(pa.struct([("value", pa.int64()), ("term", pa.int64()), ("around", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that hold protected values, without them, and the different values of each."""
     for batch in small_batches(batches):
-        spans, near, terms = [], [], []
+        texts, values = [], []
         for text in batch["text"].to_pylist():
-            found = base_spans(text) if text else []
-            spans.append([{"start": s, "rank": r, "end": e} for s, r, e in found])
-            rows = []
-            for start, rank, end in found:
-                context = [c for c in _nearby(text, start, end) if not any(s < c[2] and c[1] < e for s, _, e in found)]
-                value, around = _hash(f"{rank}:{text[start:end].lower()}"), _hash(" ".join(c[0] for c in context))
-                for term, s, e in context:
-                    rows.append({"value": value, "term": len(terms), "around": around, "start": s, "end": e})
-                    terms.append(term)
-            near.append(rows)
-        hashes, firsts = words(pa.array(terms, pa.string()), ALPHANUMERIC)
-        for row in (row for rows in near for row in rows):
-            row["term"] = int(hashes[firsts[row["term"]]].view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, span), pa.array(near, beside)], ["doc_id", "spans", "near"])
-
-
-def _count(bits: np.ndarray):
-    """Count the texts that hold each word whose hash passes a filter."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if found := base_spans(text) if text else []:
+                texts.append(_blanked(text, found))
+                values.append(sorted({_hash(f"{rank}:{text[start:end].lower()}") for start, rank, end in found}))
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(values, pa.list_(pa.int64()))], ["text", "values"])
+
+
+def _meet(wanted: np.ndarray, levels: np.ndarray):
+    """Pair each value with the different words of its text that are about as frequent."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, firsts = words(batch["text"], ALPHANUMERIC)
-            at = np.flatnonzero(passing(bits, hashes))
-            owner = np.searchsorted(firsts, at, side="right") - 1
-            once = np.unique(np.stack([hashes[at], owner.astype(np.uint64)]), axis=1)
-            terms, n = np.unique(once[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
+            pairs = []
+            for i, values in enumerate(batch["values"].to_pylist()):
+                values = np.array(values, np.int64)
+                fitting = wanted[_slots(values.view(np.uint64))]
+                if not fitting.any():
+                    continue
+                own = hashes[firsts[i] : firsts[i + 1]]
+                terms, at = np.unique(own, return_index=True)
+                around = run_hashes(np.pad(own, NEARBY), 2 * NEARBY + 1)[at]
+                level = levels[_slots(terms)]
+                for value, fits in zip(values[fitting > 0], fitting[fitting > 0]):
+                    near = (level & fits) > 0
+                    pairs.append((np.full(near.sum(), value), terms[near].view(np.int64), around[near].view(np.int64)))
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*pairs)], ["value", "term", "around"])
+
+    return meet
+
+
+def _find(bits: np.ndarray):
+    """Spans of protected values, and the words outside them whose hash passes a filter."""
+    span = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32())]))
+    hit = pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    return count
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = [(text or "", base_spans(text) if text else []) for text in batch["text"].to_pylist()]
+            texts = [_blanked(text, spans) for text, spans in found]
+            hashes, firsts = words(pa.array(texts, pa.string()), ALPHANUMERIC)
+            passed = passing(bits, hashes)
+            hits = []
+            for text, a, b in zip(texts, firsts[:-1], firsts[1:]):
+                places = zip(hashes[a:b].view(np.int64), passed[a:b], WORD.finditer(text)) if passed[a:b].any() else ()
+                hits.append([{"term": int(term), "start": m.start(), "end": m.end()} for term, wanted, m in places if wanted])
+            spans = [[{"start": s, "rank": r, "end": e} for s, r, e in spans] for _, spans in found]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, span), pa.array(hits, hit)], ["doc_id", "spans", "hits"])
+
+    return find
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the texts that hold each word."""
+    for batch in small_batches(batches):
+        hashes, firsts = words(batch["text"], ALPHANUMERIC)
+        owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        order = np.argsort(hashes, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+        once = np.ones(len(hashes), bool)
+        once[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        terms, n = np.unique(hashes[once], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
