@@ -54,3 +54,13 @@ def test_pipeline_drops_what_its_stages_reject_and_keeps_the_rest(spark, scratch
     docs = spark.read.parquet(str(folder / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(folder)).schema == docs.schema
+
+
+def test_short_benchmark_items_drop_only_documents_they_mostly_fill(spark, scratch):
+    rng = random.Random(5)
+    item = paragraph(rng, 3)
+    items = [(1, "Paris"), (2, "the capital of France"), (3, item), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(scratch / "short-items" / "benchmark.parquet"))
+    texts = [f"{paragraph(rng, 3)} Paris", "Paris!", "It is the capital of France.", "we saw Paris", f"{paragraph(rng, 2)} {item}", None]
+    kept = corpus_pipeline.drop_contaminated(spark, table(spark, texts), str(scratch / "short-items"))
+    assert {row.doc_id for row in kept.collect()} == {0, 3, 5}
