@@ -48,8 +48,8 @@ FILE_TOKENS = 8_000_000
 READ_TOKENS = 1_000_000
 #: Id after the last token of every document.
 END = 1
-#: Characters of different pieces that a worker remembers before it starts afresh, about 250 MB in all.
-REMEMBERED = 8_000_000
+#: Characters of different pieces that a worker remembers before it starts afresh, about 300 MB in all.
+REMEMBERED = 12_000_000
 BLOCK = 64
 
 
@@ -106,8 +106,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = END) -
     ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.  A
     null text counts as empty, and every document ends with the id ``end``.  Rows
     without an id come first; rows that share one stay apart.  ``tokenizer`` is a
-    tokenizer file that all executors see, of a kind that drops blanks; special
-    tokens in a text are ordinary text.  ``folder`` may be in any store that pyarrow can write.
+    tokenizer file that all executors see, of a kind that lower-cases and drops
+    blanks; special tokens in a text are ordinary text.  ``folder`` may be in any store that pyarrow can write.
 
     Returns the list of files, which later calls need: ``file``, ``first_token``
     (tokens in all files before it), ``documents`` and ``tokens``.  A file that is
@@ -148,8 +148,8 @@ def _store(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^file:/+", "/", path))
 
 
-class _Encoder:
-    """Token ids of texts; a piece between blanks is encoded once as long as it is remembered."""
+class _Encoder(dict):
+    """Token ids of the pieces between blanks, each encoded when it is first asked for."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -158,19 +158,27 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
         self.size = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of a text; blanks separate words for this kind of tokenizer and have no ids."""
-        pieces = text.replace("\n", " ").split(" ")
-        if new := list(set(pieces).difference(self.known)):
-            if self.size > REMEMBERED:
-                self.known, self.size, new = {}, 0, list(set(pieces))
-            for encoded, piece in zip(self.tokenizer.encode_batch_fast(new, add_special_tokens=False), new):
-                self.known[piece] = np.array(encoded.ids, f"<u{self.width}").tobytes()
-                self.size += len(piece)
-        return b"".join(map(self.known.__getitem__, pieces))
+        if self.size > REMEMBERED:
+            self.clear()
+            self.size = 0
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(".,;:!?")
+        if len(word) < len(piece) and word[-1:].isalnum():  # stops after a word are tokens of their own
+            ids = self[word] + self[piece[len(word) :]]
+        elif piece.isascii() and piece.isalpha() and not piece.islower():
+            ids = self[piece.lower()]
+        else:
+            encoded = self.tokenizer.encode(piece, add_special_tokens=False)
+            ids = np.array(encoded.ids, f"<u{self.width}").tobytes()
+        self[piece] = ids
+        self.size += len(piece)
+        return ids
 
 
 @lru_cache(maxsize=1)
