@@ -23,8 +23,9 @@ SENTENCES = 2
 WORDS = 25
 #: Of this many consecutive words, the one with the smallest hash also ends a sentence.
 #: Equal passages are cut at the same words, wherever they begin, and no sentence is
-#: longer, so that any shared run of 51 words holds a span of 25 in whole sentences.
-CUT_WORDS = 6
+#: longer.  Of a shared run of 51 words, at least 26 lie between its first and its last
+#: common cut, which hold a span of 25 in whole sentences.
+CUT_WORDS = 13
 
 SENTENCE_END = np.zeros(256, bool)
 SENTENCE_END[[ord(c) for c in ".!?"]] = True
@@ -48,13 +49,13 @@ def without_repeated_spans(docs: DataFrame, sentences: int = SENTENCES, min_word
     another id had before or what it repeats itself.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = written(
-        texts.where("doc_id is not null").mapInArrow(_spans(sentences, min_words), "doc_id long, span long"), "sentence-spans"
-    )
+    named = texts.where("doc_id is not null")
+    # Dealt by span once: the earliest copies and the join with them read the same exchange.
+    spans = named.mapInArrow(_spans(sentences, min_words), "doc_id long, span long")
+    spans = spans.where("doc_id is not null and span is not null").repartition("span")
     first = spans.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = (
-        spans.join(first, "span").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
-    )
+    repeated = written(spans.join(first.drop("last"), "span").where("doc_id > first").select("doc_id", "span"), "repeated-spans")
+    repeated = repeated.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     shape = "doc_id long, n_sentences long, n_removed long, removed array<struct<start:long,end:long>>, text string"
     return attached(texts, repeated, "doc_id").mapInArrow(_cut(sentences, min_words), shape)
 
