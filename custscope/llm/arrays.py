@@ -74,7 +74,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(name: str, base: int, size: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < size:
+    if name not in _powers or len(_powers[name]) < size:
         steps = np.full(max(size, CHUNK_BYTES + 1), base % 2**64, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)

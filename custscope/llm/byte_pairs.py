@@ -21,12 +21,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custscope.llm.arrays import small_batches
+
 #: How a text is cut into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces up to this many bytes are merged in matrices.
 MATRIX_BYTES = 64
-#: Distinct pieces remembered by a task before it starts afresh.
-REMEMBERED = 200_000
+#: Characters of distinct pieces that a task remembers before it starts afresh.
+REMEMBERED = 2_000_000
 #: Rank of a pair that the vocabulary cannot merge.
 NEVER = np.iinfo(np.int32).max
 
@@ -168,27 +170,27 @@ def encoded(docs: DataFrame, ranks_path: str, keep_ids: bool = True) -> DataFram
         codec, split = Codec(ranks.value), regex.compile(PATTERN)
         ids_of: dict[str, str] = {}
         bytes_of: dict[str, bytes] = {}
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                texts = [split.findall(text or "") for text in batch["text"].to_pylist()]
-                if len(ids_of) > REMEMBERED:
-                    ids_of.clear()
-                    bytes_of.clear()
-                new = list(set().union(*texts).difference(ids_of))
-                for piece, ids in zip(new, codec.encode([piece.encode() for piece in new])):
-                    ids_of[piece], bytes_of[piece] = " ".join(map(str, ids)), codec.decode(ids)
-                listed = [" ".join(map(ids_of.__getitem__, pieces)) for pieces in texts]
-                decoded = [b"".join(map(bytes_of.__getitem__, pieces)) for pieces in texts]
-                columns = [
-                    batch["doc_id"],
-                    pa.array([ids.count(" ") + 1 if ids else 0 for ids in listed], pa.int64()),
-                    pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids in listed]),
-                    pa.array([hashlib.sha256(data).hexdigest() for data in decoded]),
-                ]
-                if keep_ids:
-                    columns.append(pa.array([np.fromstring(ids, np.int32, sep=" ") for ids in listed], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in shape.split(", ")])
+        remembered = 0
+        for batch in small_batches(batches):
+            texts = [split.findall(text or "") for text in batch["text"].to_pylist()]
+            if remembered > REMEMBERED:
+                ids_of.clear()
+                bytes_of.clear()
+                remembered = 0
+            new = list(set().union(*texts).difference(ids_of))
+            remembered += sum(map(len, new))
+            for piece, ids in zip(new, codec.encode([piece.encode() for piece in new])):
+                ids_of[piece], bytes_of[piece] = " ".join(map(str, ids)), codec.decode(ids)
+            rows = [(" ".join(map(ids_of.__getitem__, pieces)), b"".join(map(bytes_of.__getitem__, pieces))) for pieces in texts]
+            columns = [
+                batch["doc_id"],
+                pa.array([ids.count(" ") + 1 if ids else 0 for ids, _ in rows], pa.int64()),
+                pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids, _ in rows]),
+                pa.array([hashlib.sha256(data).hexdigest() for _, data in rows]),
+            ]
+            if keep_ids:
+                columns.append(pa.array([np.fromstring(ids, np.int32, sep=" ") for ids, _ in rows], pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in shape.split(", ")])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, shape)
 

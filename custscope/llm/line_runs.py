@@ -19,26 +19,27 @@ however many, into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custscope.llm.store import attached, written
+from custscope.llm.store import written
 
 #: Characters that a run needs to be deleted; shorter ones recur by chance.
 CHARS = 40
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
-    """Lines that only repeat an earlier run: ``doc_id`` and ``gone``, their numbers from 0, for documents that have any.
+    """Lines that only repeat an earlier run, for texts that have any: ``doc_id``, ``text_hash`` and ``gone``, their numbers from 0.
 
     A run is any number of consecutive lines of one document with at least
     ``min_chars`` characters in all.  Of equal runs the one in the document with the
     smallest ``doc_id``, and there the first, stays; the lines of all others are
-    listed.  Null texts have no lines; rows without an id are left alone; rows that
-    share an id count as one document.
+    listed.  Null texts have no lines and rows without an id are left alone.  Of rows
+    that share an id, each has its own lines; runs at the same place in two of them
+    stay in both.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    lines = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.monotonically_increasing_id().alias("row"), "text", _text_hash().alias("text_hash"))
+    lines = texts.select("doc_id", "row", "text_hash", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     # Two hashes with different seeds stand for the line itself.
     suffixes = written(
         lines.select(
@@ -48,9 +49,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
             F.xxhash64("content").alias("head"),
             F.xxhash64(F.lit(1), "content").alias("tail"),
             F.length("content").cast("long").alias("chars"),
+            F.when(F.col("line") == 0, F.col("text_hash")).alias("text_hash"),
         ),
         "line-suffixes",
     )
+    rows = suffixes.where("line = 0").select("row", "doc_id", "text_hash")
     parts = None
     length, copies = 1, []
     while True:
@@ -59,16 +62,16 @@ def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
         later = (F.col("doc_id") != F.col("first_doc")) | (F.col("line") != F.col("first_line"))
         suffixes = written(suffixes.join(ranks, ["head", "tail"]).select(*columns, later.alias("later")), "ranked-suffixes")
         if parts is None:
-            copies.append(suffixes.where(F.col("later") & (F.col("chars") >= min_chars)).select("doc_id", "line", F.lit(1).alias("size")))
+            copies.append(suffixes.where(F.col("later") & (F.col("chars") >= min_chars)).select("row", "line", F.lit(1).alias("size")))
             parts = _shortest_parts(suffixes, min_chars)
         else:
             now = parts.where(F.col("size") < 2 * length)
             end = suffixes.select("row", (F.col("line") + length).alias("end"), F.col("rank").alias("tail"))
             now = now.withColumn("end", F.col("line") + F.col("size"))
             now = now.join(suffixes.select("row", "line", F.col("rank").alias("head")), ["row", "line"]).join(end, ["row", "end"])
-            now = written(now.select("doc_id", "line", "size", "head", "tail"), "line-parts")
+            now = written(now.select("doc_id", "row", "line", "size", "head", "tail"), "line-parts")
             again = now.join(_sorted_intervals(now, ["size", "head", "tail"]), ["size", "head", "tail"])
-            copies.append(again.where(later).select("doc_id", "line", "size"))
+            copies.append(again.where(later).select("row", "line", "size"))
             parts = parts.where(F.col("size") >= 2 * length)
         if parts.isEmpty():
             break
@@ -79,12 +82,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
     for more in copies[1:]:
         every = every.union(more)
     # Overlapping copies list each line once.
-    before = Window.partitionBy("doc_id").orderBy("line", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("line", "size").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("line") + F.col("size")
     start = F.greatest("line", F.max(end).over(before))
-    fresh = every.select("doc_id", start.alias("start"), end.alias("end")).where("start < end")
-    gone = fresh.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
-    return gone.groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
+    fresh = every.select("row", start.alias("start"), end.alias("end")).where("start < end")
+    gone = fresh.select("row", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    gone = gone.groupBy("row").agg(F.collect_list("line").alias("gone")).join(rows, "row")
+    return gone.groupBy("doc_id", "text_hash").agg(F.first("gone").alias("gone"))  # equal rows lose the same lines
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.lit(2), "text")
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame:
@@ -95,8 +103,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = CHARS) -> DataFrame
     text; null texts stay null and have 0 lines.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    texts = docs.select(F.struct(*columns).alias("_row"), "doc_id", F.split("text", "\n", -1).alias("_lines"))
-    joined = attached(texts, repeated_lines(docs, min_chars), "doc_id")
+    place = F.struct("doc_id", _text_hash().alias("text_hash")).alias("_place")
+    texts = docs.select(F.struct(*columns).alias("_row"), place, F.split("text", "\n", -1).alias("_lines"))
+    gone = repeated_lines(docs, min_chars).select(F.struct("doc_id", "text_hash").alias("_place"), "gone")
+    joined = texts.join(gone, "_place", "left")
     count = F.size("_lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), count - 1), "gone"), lambda i: F.get("_lines", i))
     text = F.array_join(F.when(F.col("gone").isNull(), F.col("_lines")).otherwise(kept), "\n")

@@ -40,6 +40,8 @@ MATCHES = 15
 BITMAP_WORDS = 16
 #: Rows of a posting list that are put in order together.
 LIST_ROWS = 50_000
+#: Members outside a list's main component that one task compares with the list.
+OUTSIDE_ROWS = 256
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -157,7 +159,8 @@ def _unconnected(posts: DataFrame, groups: DataFrame, full: DataFrame, percent:
     """Pairs of classes that share a list but belong to different components so far.
 
     Per list, the members outside its largest component are paired with all
-    members of other components; lists of a single component give none.  A bit
+    members of other components; lists of a single component give none.  Where many
+    are outside, they are dealt out and each part meets a copy of the list.  A bit
     that only one bitmap has stands for a shingle that only that set has, which
     bounds what two sets have in common; pairs that the bound rules out are
     never made.
@@ -168,9 +171,11 @@ def _unconnected(posts: DataFrame, groups: DataFrame, full: DataFrame, percent:
     bitmaps = full.select("id", *[F.col("bitmap")[i].alias(mark) for i, mark in enumerate(marks)])
     known = written(known.join(bitmaps, "id"), "connected-lists")
     sizes = known.groupBy("list", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("list").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    largest = sizes.groupBy("list").agg(F.max_by("component", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
+    largest = largest.where("outside > 0").select("list", "main", F.ceil(F.col("outside") / OUTSIDE_ROWS).alias("parts"))
     outside = known.join(largest, "list").where("component != main").select(
         "list",
+        F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"),
         F.col("id").alias("other"),
         F.col("component").alias("other_component"),
         F.col("size").alias("other_size"),
@@ -181,7 +186,8 @@ def _unconnected(posts: DataFrame, groups: DataFrame, full: DataFrame, percent:
     common = F.least(F.col("size") - only("", "other_"), F.col("other_size") - only("other_", ""))
     possible = common * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
     once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("other"))
-    pairs = known.join(outside, "list").where((F.col("component") != F.col("other_component")) & once & possible)
+    copies = known.join(largest.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")), "list")
+    pairs = copies.join(outside, ["list", "part"]).where((F.col("component") != F.col("other_component")) & once & possible)
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 

@@ -41,45 +41,55 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-FOUND = "doc_id {id}, spans array<struct<start:int,rank:int,end:int>>, hits array<struct<term:long,start:int,end:int>>"
+#: Pairs of a value and a term that a task hands on at once.
+PAIRS = 1 << 20
+
+FOUND = "doc_id {id}, spans array<struct<start:int,rank:int,end:int>>, hits array<struct<term:long,start:int,end:int>>, text string"
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data and of the terms that disclose it.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
-    row per row of ``docs``: ``doc_id`` and ``spans``, an array of ``start``,
-    ``rank`` (place in ``KINDS``) and ``end`` in code points, end exclusive, sorted.
+    row per row of ``docs``: ``doc_id``, ``spans``, an array of ``start``, ``rank``
+    (place in ``KINDS``) and ``end`` in code points, end exclusive, sorted, and
+    ``text``, in which the kind stands in place of every span, as in ``[email]``.
     Matches of a kind are leftmost and do not overlap; those with an IP part over
     255, a wrong number of digits or a wrong check digit are dropped.  Null and
-    empty texts have no spans.
+    empty texts have no spans and stay as they are.
     """
     disclosing = written(_disclosing_terms(docs), "disclosing-terms")
     shape = FOUND.format(id=docs.select("doc_id").schema[0].dataType.simpleString())
     found = written(docs.select("doc_id", "text").mapInArrow(_find(membership(disclosing)), shape), "personal-data")
+    # Only documents with a word that may disclose something still need a join.
+    clear = found.where(F.size("hits") == 0).select("doc_id", "spans", "text")
     # Rows of a written table keep their order within a file, so this numbers them the same way each time.
-    found = found.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), "*")
-    hits = found.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
+    marked = found.where(F.size("hits") > 0).select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), "*")
+    hits = marked.select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
     terms = hits.join(disclosing, "term").groupBy("row").agg(
         F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end")).alias("terms")
     )
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    return found.join(terms, "row", "left").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", nothing))).alias("spans")
+    marked = marked.join(terms, "row", "left").select(
+        "doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", nothing))).alias("spans"), "text"
     )
+    return clear.union(marked.mapInArrow(_redact, marked.schema))
 
 
 def _disclosing_terms(docs: DataFrame) -> DataFrame:
     """Hashes (``term``) of the words that disclose some value, from all words of the documents that hold one."""
     holders = written(docs.select("text").mapInArrow(_hold, "text string, values array<long>"), "documents-with-values")
-    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
-    values = written(values.where(F.col("with_value") >= SURROUNDINGS), "repeated-values")
+    # Copies of a text have the same surroundings, so each text is looked at once and counts as often as it occurs.
+    holders = written(holders.groupBy("text").agg(F.first("values").alias("values"), F.count("*").alias("copies")), "texts-with-values")
+    values = holders.select(F.explode("values").alias("value"), "copies").groupBy("value")
+    values = values.agg(F.sum("copies").alias("with_value"), F.count("*").alias("texts")).where(F.col("texts") >= SURROUNDINGS)
+    values = written(values.drop("texts"), "repeated-values")
     counts = docs.select("text").mapInArrow(_count, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
     counts = written(counts.where(F.col("with_term") >= SURROUNDINGS), "repeated-terms")
     total = docs.count()
     wanted = _wanted_levels(_levels(values, "value", "with_value"), total)
-    pairs = holders.mapInArrow(_meet(wanted, _levels(counts, "term", "with_term")), "value long, term long, around long")
-    met = pairs.groupBy("value", "term").agg(F.count("*").alias("both"), F.count_distinct("around").alias("surroundings"))
+    pairs = holders.mapInArrow(_meet(wanted, _levels(counts, "term", "with_term")), "value long, term long, around long, copies long")
+    met = pairs.groupBy("value", "term").agg(F.sum("copies").alias("both"), F.count_distinct("around").alias("surroundings"))
     met = met.where(F.col("surroundings") >= SURROUNDINGS)
     chance = F.col("with_value") / total * F.col("with_term") / total
     share = F.col("both") / total
@@ -138,6 +148,7 @@ def personal_data_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("redacted_text"),
     )
 
 
@@ -207,8 +218,8 @@ def _meet(wanted: np.ndarray, levels: np.ndarray):
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             hashes, firsts = words(batch["text"], ALPHANUMERIC)
-            pairs = []
-            for i, values in enumerate(batch["values"].to_pylist()):
+            pairs, held = [], 0
+            for i, (values, copies) in enumerate(zip(batch["values"].to_pylist(), batch["copies"].to_pylist())):
                 values = np.array(values, np.int64)
                 fitting = wanted[_slots(values.view(np.uint64))]
                 if not fitting.any():
@@ -219,15 +230,35 @@ def _meet(wanted: np.ndarray, levels: np.ndarray):
                 level = levels[_slots(terms)]
                 for value, fits in zip(values[fitting > 0], fitting[fitting > 0]):
                     near = (level & fits) > 0
-                    pairs.append((np.full(near.sum(), value), terms[near].view(np.int64), around[near].view(np.int64)))
+                    count = int(near.sum())
+                    pairs.append((np.full(count, value), terms[near].view(np.int64), around[near].view(np.int64), np.full(count, copies)))
+                    held += count
+                    if held > PAIRS:
+                        yield _pairs(pairs)
+                        pairs, held = [], 0
             if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*pairs)], ["value", "term", "around"])
+                yield _pairs(pairs)
 
     return meet
 
 
+def _pairs(pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*pairs)], ["value", "term", "around", "copies"])
+
+
+def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the kind of every span in its place in the text."""
+    for batch in small_batches(batches):
+        spans = [[(s["start"], s["rank"], s["end"]) for s in found] for found in batch["spans"].to_pylist()]
+        texts = [redacted(text, found) for text, found in zip(batch["text"].to_pylist(), spans)]
+        yield batch.set_column(2, "text", pa.array(texts, pa.string()))
+
+
 def _find(bits: np.ndarray):
-    """Spans of protected values, and the words outside them whose hash passes a filter."""
+    """Spans of protected values, and the words outside them whose hash passes a filter.
+
+    The text comes without the values, unless such words are still to be judged.
+    """
     span = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32())]))
     hit = pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -242,7 +273,9 @@ def _find(bits: np.ndarray):
                 places = zip(hashes[a:b].view(np.int64), passed[a:b], WORD.finditer(text)) if passed[a:b].any() else ()
                 hits.append([{"term": int(term), "start": m.start(), "end": m.end()} for term, wanted, m in places if wanted])
             spans = [[{"start": s, "rank": r, "end": e} for s, r, e in spans] for _, spans in found]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, span), pa.array(hits, hit)], ["doc_id", "spans", "hits"])
+            texts = [text if unsure or not own else redacted(text, own) for text, unsure, (_, own) in zip(batch["text"].to_pylist(), hits, found)]
+            columns = [batch["doc_id"], pa.array(spans, span), pa.array(hits, hit), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "hits", "text"])
 
     return find
 

@@ -102,6 +102,9 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
         .groupBy("content")
         .agg(F.array_sort(F.collect_set(F.struct("span.start", "rank", "span.end", "kind"))).alias("findings"))
     )
+    # Few contents have findings.  Written, they are a small side of known size, so that
+    # a content with very many places is not gathered in one task.
+    found = written(found, "secret-findings")
     nothing = F.array().cast(found.schema["findings"].dataType)
     return places.join(found, "content", "left").select("doc_id", "content", F.coalesce("findings", nothing).alias("findings"))
 

@@ -56,6 +56,21 @@ def test_pipeline_drops_what_its_stages_reject_and_keeps_the_rest(spark, scratch
         assert stage(spark, docs, str(folder)).schema == docs.schema
 
 
+def test_pipeline_leaves_no_fragments_of_near_copies(spark, scratch):
+    rng = random.Random(2)
+    clean = ["\n".join(paragraph(rng, 1) * 2 for _ in range(12)) for _ in range(10)]
+    near = []
+    for text in clean[:6]:  # most lines are the same, one differs
+        lines = text.split("\n")
+        lines[5] = lines[5].replace(lines[5].split()[3], "changed", 1)
+        near.append("\n".join(lines))
+    folder = scratch / "near-copies"
+    docs = table(spark, [*clean, *near], "xx").select("doc_id", "text", "lang", "source", "n_chars")
+    docs.write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(1, "unheard")], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(folder)).collect()} == set(range(len(clean)))
+
+
 def test_short_benchmark_items_drop_only_documents_they_mostly_fill(spark, scratch):
     rng = random.Random(5)
     item = paragraph(rng, 3)
