@@ -64,3 +64,10 @@ def merged_rows(matched: DataFrame) -> DataFrame:
     keys = ["source", "row_id", F.col("hub_id").alias("customer_id"), "activity_date", "amount"]
     merged = matched.select(*keys).groupBy("source", "row_id", "customer_id", "activity_date", "amount")
     return merged.agg(F.count("*").alias("n_rows")).withColumn("amount", F.col("amount").cast("double"))
+
+
+def curated_frame(timeline: DataFrame) -> DataFrame:
+    """The cleaned timeline as an activity frame in which every row counts once, however often it was delivered."""
+    return timeline.select(
+        "customer_id", "activity_date", "source", F.lit(1).cast("long").alias("n_rows"), to_cents(F.col("amount")).alias("spend")
+    )

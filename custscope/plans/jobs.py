@@ -24,6 +24,7 @@ from custscope.operators import (
     quality,
     reports,
     retention,
+    sessions,
     survival,
     upsert,
     value,
@@ -40,8 +41,8 @@ from custscope.sources.tables import Sources, load_sources, load_tables
 RETENTION_TABLE, LTV_TABLE, CHURN_TABLE = "cohort_retention_results", "ltv_scores", "churn_risk_scores"
 #: Name of the materialized timeline.
 TIMELINE_TABLE = "customer_activity_unified"
-#: Name of the table of activity rows that belong to no hub customer.
-UNMATCHED_TABLE = "unmatched_activity"
+#: Name of the hub with its changes applied.
+MERGED_HUB_TABLE = "crm_customers_merged"
 
 
 def _frame(src: Sources) -> DataFrame:
@@ -50,8 +51,8 @@ def _frame(src: Sources) -> DataFrame:
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as table ``name`` and return the contents just committed."""
-    path, _ = writer.publish(df, warehouse_root(spark), name)
-    return spark.read.parquet(path)
+    version, _ = writer.publish(df, name)
+    return spark.table(version)
 
 
 # --- typed scans ----------------------------------------------------------------
@@ -532,7 +533,7 @@ def table_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace table customer_activity_unified with the timeline; rows written."""
     src = load_sources(spark, folder)
-    rows = writer.materialize(activity.unified_activity(src.activity()), warehouse_root(spark), TIMELINE_TABLE)
+    rows = writer.materialize(activity.unified_activity(src.activity()), TIMELINE_TABLE)
     return spark.createDataFrame([(TIMELINE_TABLE, rows)], loading.COUNT_SCHEMA)
 
 
@@ -540,7 +541,21 @@ def keyed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the hub change feed to the hub, written to a new location and read back."""
     t = load_tables(spark, folder, ("crm_customers", "crm_customer_updates"))
     merged = upsert.keyed_upsert(t["crm_customers"], t["crm_customer_updates"])
-    return _publish(spark, merged, "crm_customers_merged")
+    return _publish(spark, merged, MERGED_HUB_TABLE)
+
+
+def hub_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every hub record with its validity interval, written as table crm_customer_history."""
+    t = load_tables(spark, folder, ("crm_customers", "crm_customer_updates"))
+    return _publish(spark, upsert.version_history(t["crm_customers"], t["crm_customer_updates"]), "crm_customer_history")
+
+
+def activity_by_segment_held_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows per month and customer segment, with the segment that the hub held on the day of each row."""
+    src = load_sources(spark, folder)
+    days = activity.daily_rollup(_frame(src)).groupBy("customer_id", "activity_date").agg(F.sum("n_rows").alias("n_rows"))
+    held = upsert.with_version_at(days, "activity_date", hub_history_job(spark, folder), ["segment"])
+    return held.groupBy(month_start("activity_date").alias("month"), "segment").agg(F.sum("n_rows").alias("n_rows"))
 
 
 # --- refresh runs -------------------------------------------------------------------------
@@ -556,6 +571,11 @@ def resume_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_refresh(spark, load_sources(spark, folder), warehouse_root(spark))
 
 
+def recovery_drill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of a refresh that fails in one step and is resumed in a new session."""
+    return refresh.recovery_drill(spark, folder, run_folder(spark, "recovery-drill"))
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 
@@ -580,16 +600,30 @@ def streaming_monthly_activity_job(spark: SparkSession, folder: str) -> DataFram
     return incremental.read_monthly(spark, f"{base}/out")
 
 
+def event_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the product events into sessions that end after 30 minutes without one, written as table event_sessions."""
+    base = run_folder(spark, "event_sessions")
+    source = incremental.delivered_inputs(folder)["product_events"]
+    incremental.streaming_sessions(spark, source, f"{base}/out", f"{base}/checkpoint")
+    return _publish(spark, incremental.read_sessions(spark, f"{base}/out"), "event_sessions")
+
+
+def silence_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the activity files and report silences of more than 45 and 90 days, written as table silence_alerts."""
+    base = run_folder(spark, "silence_alerts")
+    incremental.streaming_active_days(spark, incremental.delivered_inputs(folder), f"{base}/out", f"{base}/checkpoint")
+    days = incremental.read_active_days(spark, f"{base}/out")
+    return _publish(spark, sessions.silence_alerts(load_sources(spark, folder).crm_customers, days), "silence_alerts")
+
+
 def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the activity files, republishing the three result tables after each batch."""
     base = run_folder(spark, "incremental_refresh")
-    results = f"{base}/results"
     src = load_sources(spark, folder)
-    stream_refresh.incremental_refresh(
-        spark, src.crm_customers, incremental.delivered_inputs(folder), f"{base}/rollup", results, f"{base}/checkpoint"
+    counts = stream_refresh.incremental_refresh(
+        spark, src.crm_customers, incremental.delivered_inputs(folder), f"{base}/rollup", f"{base}/checkpoint"
     )
-    counts = [(t, writer.current_version(spark, results, t)[1]) for t in stream_refresh.RESULT_TABLES]
-    return spark.createDataFrame(counts, loading.COUNT_SCHEMA)
+    return spark.createDataFrame(list(counts.items()), loading.COUNT_SCHEMA)
 
 
 def survival_ltv_horizon_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -612,18 +646,43 @@ def churn_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.churn_backtest(tiers, frame, last)
 
 
+def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The updated hub and the cleaned timeline; rows of nobody are written apart, as they came."""
+    src = load_sources(spark, folder)
+    updates = load_tables(spark, folder, ("crm_customer_updates",))["crm_customer_updates"]
+    hub = _publish(spark, upsert.keyed_upsert(src.crm_customers, updates), MERGED_HUB_TABLE)
+    matched = curation.with_hub_id(curation.identified_rows(src.activity()), hub)
+    for table, rows in src.activity().items():
+        unmatched = curation.with_hub_id(rows, hub).where(F.col("hub_id").isNull()).select(rows.columns)
+        _publish(spark, unmatched, f"unmatched_{table}")
+    return hub, curation.merged_rows(matched)
+
+
 def curated_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
     """The timeline with misspelt ids matched to the updated hub and repeated deliveries merged.
 
-    Input rows that match no customer are also written as table
-    ``unmatched_activity``, with their ids as stored.
+    Input rows that match no customer are also written, whole and as stored, to one
+    table per source: ``unmatched_transactions`` and so on.
     """
-    src = load_sources(spark, folder)
-    updates = load_tables(spark, folder, ("crm_customer_updates",))["crm_customer_updates"]
-    hub = upsert.keyed_upsert(src.crm_customers, updates)
-    matched = curation.with_hub_id(curation.identified_rows(src.activity()), hub)
-    _publish(spark, matched.where(F.col("hub_id").isNull()).drop("hub_id"), UNMATCHED_TABLE)
-    return curation.merged_rows(matched)
+    return _curated(spark, folder)[1]
+
+
+def curated_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer results over the updated hub and the cleaned timeline, each delivered row counted once.
+
+    Writes tables ``crm_customers_merged``, ``curated_timeline``,
+    ``curated_cohort_retention``, ``curated_ltv_scores`` and
+    ``curated_churn_risk_scores``; returns value scores and churn tiers together.
+    """
+    hub, timeline = _curated(spark, folder)
+    frame = curation.curated_frame(_publish(spark, timeline, "curated_timeline"))
+    _publish(spark, lifecycle.cohort_retention(hub, frame), "curated_cohort_retention")
+    scored = _publish(spark, lifecycle.scored_customers(hub, frame), "curated_customer_scores")
+    value_scores = ["recency_days", "frequency_months", "monetary_6mo_inr", "source_diversity", "rfm_segment", "estimated_ltv_inr"]
+    churn_scores = ["last_3mo_activity", "prior_3mo_activity", "activity_change_pct", "churn_risk_tier"]
+    _publish(spark, scored.select("customer_id", *value_scores), "curated_ltv_scores")
+    _publish(spark, scored.select("customer_id", "recency_days", *churn_scores), "curated_churn_risk_scores")
+    return scored.select("customer_id", *value_scores, *churn_scores)
 
 
 def cohort_revenue_retention_job(spark: SparkSession, folder: str) -> DataFrame:

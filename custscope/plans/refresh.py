@@ -6,8 +6,10 @@ and its monthly form as views), then ``cohort_retention``, ``ltv_scoring`` and
 each step a checkpoint row is appended to a ledger (``RUNNING``, then
 ``COMPLETED`` with the written row count or ``FAILED`` with the error); the
 current state of a step is its newest ledger row.  A failing step stops the
-run.  Result tables are published as new versions and committed only when
-complete, so a stop inside a write leaves the previous contents readable.
+run.  Result tables are replaced only when complete, so a stop inside a write
+leaves the previous contents readable.  Views and tables are named in the catalog,
+where later sessions find them.  Every event of a run is printed to standard error
+and stored, see :func:`events`.
 
 :func:`resume_refresh` finds the newest step that is not ``COMPLETED``,
 reuses its run id, skips the run's completed steps and runs the rest.
@@ -16,21 +18,20 @@ reuses its run id, skips the run's completed steps and runs the rest.
 from __future__ import annotations
 
 import json
-import logging
+import sys
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from custscope.operators import activity
 from custscope.plans import lifecycle
 from custscope.sources import writer
+from custscope.sources.schemas import ACTIVITY_SOURCES
 from custscope.sources.storage import new_run_id, path_exists
-from custscope.sources.tables import Sources
-
-log = logging.getLogger("custscope.refresh")
+from custscope.sources.tables import Sources, load_sources, table_path
 
 RUNNING, COMPLETED, FAILED = "RUNNING", "COMPLETED", "FAILED"
 STEP_NAMES = ("unification", "cohort_retention", "ltv_scoring", "churn_risk_score")
@@ -70,6 +71,17 @@ RESUME_SCHEMA = StructType(
     ]
 )
 
+EVENT_SCHEMA = StructType(
+    [
+        StructField("run_id", StringType(), False),
+        StructField("event_type", StringType(), False),
+        StructField("step_name", StringType(), True),
+        StructField("row_count", LongType(), True),
+        StructField("error_message", StringType(), True),
+        StructField("logged_at", TimestampType(), False),
+    ]
+)
+
 #: A step reads the sources and returns the rows it wrote (None when it writes no table).
 Step = Callable[[SparkSession, Sources, str], "int | None"]
 
@@ -79,9 +91,18 @@ def _now() -> datetime:
 
 
 def _unification(spark: SparkSession, src: Sources, root: str) -> int | None:
-    timeline = activity.unified_activity(src.activity())
-    timeline.createOrReplaceTempView(TIMELINE_VIEW)
-    activity.monthly_activity(timeline).createOrReplaceTempView(MONTHLY_VIEW)
+    if src.folder is None:  # tables of this session only
+        timeline = activity.unified_activity(src.activity())
+        timeline.createOrReplaceTempView(TIMELINE_VIEW)
+        activity.monthly_activity(timeline).createOrReplaceTempView(MONTHLY_VIEW)
+        return None
+    rows = [
+        f"SELECT customer_id, CAST({date} AS DATE) AS activity_date, '{tag}' AS source FROM parquet.`{table_path(src.folder, table)}`"
+        for tag, table, date in ACTIVITY_SOURCES
+    ]
+    writer.name_in_catalog(spark, TIMELINE_VIEW, " UNION ALL ".join(rows))
+    month = "CAST(date_trunc('MONTH', activity_date) AS DATE)"
+    writer.name_in_catalog(spark, MONTHLY_VIEW, f"SELECT DISTINCT customer_id, {month} AS activity_month FROM {TIMELINE_VIEW}")
     return None
 
 
@@ -90,15 +111,15 @@ def _frame(src: Sources) -> DataFrame:
 
 
 def _retention(spark: SparkSession, src: Sources, root: str) -> int:
-    return writer.materialize(lifecycle.cohort_retention(src.crm_customers, _frame(src)), root, "cohort_retention_results")
+    return writer.materialize(lifecycle.cohort_retention(src.crm_customers, _frame(src)), "cohort_retention_results")
 
 
 def _ltv(spark: SparkSession, src: Sources, root: str) -> int:
-    return writer.materialize(lifecycle.ltv_scores(src.crm_customers, _frame(src)), root, "ltv_scores")
+    return writer.materialize(lifecycle.ltv_scores(src.crm_customers, _frame(src)), "ltv_scores")
 
 
 def _churn(spark: SparkSession, src: Sources, root: str) -> int:
-    return writer.materialize(lifecycle.churn_risk_scores(src.crm_customers, _frame(src)), root, "churn_risk_scores")
+    return writer.materialize(lifecycle.churn_risk_scores(src.crm_customers, _frame(src)), "churn_risk_scores")
 
 
 #: The four steps in run order.
@@ -118,8 +139,24 @@ def _record(spark: SparkSession, root: str, row: tuple) -> None:
     spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(root))
 
 
-def _log(event: str, level: int = logging.INFO, **fields: object) -> None:
-    log.log(level, json.dumps({"event": event, **{k: str(v) if v is not None else None for k, v in fields.items()}}))
+def _events_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_refresh_events"
+
+
+def _log(
+    spark: SparkSession, root: str, run_id: str, event: str, step: str | None = None, rows: int | None = None, error: str | None = None
+) -> None:
+    """Print an event and store it, as it happens."""
+    row = (run_id, event, step, rows, error, _now())
+    print(json.dumps(dict(zip(EVENT_SCHEMA.fieldNames(), row)), default=str), file=sys.stderr, flush=True)
+    spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(_events_path(root))
+
+
+def events(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The stored events of a run and its resumptions, numbered from 1 in the order in which they happened."""
+    stored = spark.read.schema(EVENT_SCHEMA).parquet(_events_path(root)).where(F.col("run_id") == run_id)
+    in_order = F.row_number().over(Window.partitionBy("run_id").orderBy("logged_at")).cast("long")
+    return stored.select(in_order.alias("event_no"), *EVENT_SCHEMA.fieldNames())
 
 
 def checkpoint_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -151,28 +188,30 @@ def run_steps(
     steps = steps or STEPS
     skip = skip or {}
     out = []
+    _log(spark, root, run_id, "pipeline_started")
     for name, step in steps.items():
         if name in skip:
-            _log("step_skipped", run_id=run_id, step=name)
+            _log(spark, root, run_id, "step_skipped", name)
             out.append({"run_id": run_id, "step_name": name, "skipped": True, "status": COMPLETED, "row_count": skip[name]})
             continue
         started = _now()
         _record(spark, root, (run_id, name, RUNNING, None, None, started, None, started))
-        _log("step_started", run_id=run_id, step=name)
+        _log(spark, root, run_id, "step_started", name)
         try:
             rows = step(spark, src, root)
         except Exception as exc:
             failed = _now()
             _record(spark, root, (run_id, name, FAILED, None, str(exc), started, failed, failed))
-            _log("step_failed", logging.ERROR, run_id=run_id, step=name, error=exc)
+            _log(spark, root, run_id, "step_failed", name, error=str(exc))
             raise
         done = _now()
         _record(spark, root, (run_id, name, COMPLETED, rows, None, started, done, done))
-        _log("step_completed", run_id=run_id, step=name, row_count=rows)
+        _log(spark, root, run_id, "step_completed", name, rows)
         out.append(
             {"run_id": run_id, "step_name": name, "skipped": False, "status": COMPLETED, "row_count": rows,
              "started_at": started, "completed_at": done}
         )
+    _log(spark, root, run_id, "pipeline_completed")
     return out
 
 
@@ -204,10 +243,31 @@ def resume_refresh(
     else:
         done = checkpoint_rows(spark, root).where((F.col("run_id") == run_id) & (F.col("status") == COMPLETED))
         skip = {r["step_name"]: r["row_count"] for r in done.select("step_name", "row_count").collect()}
-    _log("run_resumed" if skip else "run_started", run_id=run_id, skipped=sorted(skip))
-    if "unification" in skip:
-        _unification(spark, src, root)  # the views of the stopped session are gone
+        _log(spark, root, run_id, "resume_started")
+    if "unification" in skip and not spark.catalog.tableExists(TIMELINE_VIEW):
+        _unification(spark, src, root)  # the catalog did not outlive the stopped session
     records = run_steps(spark, src, root, run_id, skip=skip, steps=steps)
     return spark.createDataFrame(
         [(r["run_id"], r["step_name"], r["skipped"], r["status"], r["row_count"]) for r in records], RESUME_SCHEMA
     )
+
+
+def recovery_drill(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Let one step of a fresh run fail, resume it in a new session, and return the events of both.
+
+    ``root`` holds the checkpoints and events of the drill; a new folder keeps it
+    apart from real runs.  The result tables end as after an uninterrupted run.
+    """
+
+    def fail(*_: object) -> None:
+        raise RuntimeError("simulated failure")
+
+    try:
+        lifecycle_refresh(spark, load_sources(spark, folder), root, {**STEPS, "ltv_scoring": fail})
+    except RuntimeError as failure:
+        if str(failure) != "simulated failure":
+            raise
+    run_id = run_to_resume(spark, root)
+    later = spark.newSession()
+    resume_refresh(later, load_sources(later, folder), root)
+    return events(spark, root, run_id)

@@ -64,3 +64,11 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and hold a completed write, in the order of their names."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])

@@ -70,6 +70,8 @@ class Sources:
     web_sessions: DataFrame
     social_engagement: DataFrame
     support_interactions: DataFrame
+    #: Where the tables were read from, if from one folder.
+    folder: str | None = None
 
     def activity(self) -> dict[str, DataFrame]:
         """The five activity tables by table name."""
@@ -105,9 +107,9 @@ def load_sources(spark: SparkSession, folder: str) -> Sources:
             "support_interactions",
         ),
     )
-    return Sources(**t)
+    return Sources(**t, folder=folder)
 
 
 def sources_from(tables: Mapping[str, DataFrame]) -> Sources:
     """Build :class:`Sources` from DataFrames keyed by table name."""
-    return Sources(**{k: tables[k] for k in Sources.__dataclass_fields__})
+    return Sources(**{k: tables[k] for k in Sources.__dataclass_fields__ if k in SCHEMAS})

@@ -1,99 +1,36 @@
 """Replace result tables without readers ever seeing them missing or partial.
 
-Each write goes to a fresh version folder of the table; only after the write
-has finished is a one-row commit record appended to the table's ``_commits``
-folder.  Readers take the newest committed version, so earlier contents stay
-readable until the new ones are complete, and no write ever overwrites the
-location it reads from.  Row counts come from an ``Observation`` on the write
-itself, so counting needs no second scan.
+Every version of a table is a table of its own in the session's catalog, and the
+table's name is a view of the newest version.  The view is switched only once the
+new version is complete, so readers of the name see the earlier contents until
+then, and a query that has begun goes on reading them.  No write ever overwrites
+what it reads.  Row counts come from an ``Observation`` on the write itself, so
+counting needs no second scan.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-from custscope.sources.storage import new_run_id, path_exists
-
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("version", StringType(), False),
-        StructField("path", StringType(), False),
-        StructField("row_count", LongType(), False),
-        StructField("committed_at", TimestampType(), False),
-        StructField("last_batch", LongType(), True),
-    ]
-)
-
 
-def _commits_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/_commits"
+from custscope.sources.storage import new_run_id
 
 
-def write_version(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> tuple[str, int]:
-    """Write ``df`` to a new version folder of table ``name``; return its path and row count."""
-    path = f"{root.rstrip('/')}/{name}/version-{new_run_id()}"
+def publish(df: DataFrame, name: str) -> tuple[str, int]:
+    """Replace table ``name`` with ``df``; return the new version's own name and its row count."""
+    version = f"{name}_{new_run_id().replace('-', '_').lower()}"
     obs = Observation(f"rows_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return path, int(obs.get["rows"])
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(version)
+    name_in_catalog(df.sparkSession, name, f"SELECT * FROM `{version}`")
+    return version, int(obs.get["rows"])
 
 
-def commit_version(
-    spark: SparkSession, root: str, name: str, path: str, rows: int, last_batch: int | None = None
-) -> None:
-    """Publish a finished version folder as the table's current contents, up to a streaming batch if it holds one."""
-    record = spark.createDataFrame(
-        [(name, path.rsplit("/", 1)[-1], path, rows, datetime.now(timezone.utc), last_batch)],
-        COMMIT_SCHEMA,
-    )
-    record.coalesce(1).write.mode("append").parquet(_commits_path(root, name))
+def materialize(df: DataFrame, name: str) -> int:
+    """Replace table ``name`` with ``df``; return the number of rows written."""
+    return publish(df, name)[1]
 
 
-def publish(df: DataFrame, root: str, name: str) -> tuple[str, int]:
-    """Replace table ``name`` under ``root`` with ``df``; return the new version's path and row count."""
-    path, rows = write_version(df, root, name)
-    commit_version(df.sparkSession, root, name, path, rows)
-    name_in_catalog(df.sparkSession, name, path)
-    return path, rows
-
-
-def name_in_catalog(spark: SparkSession, name: str, path: str) -> None:
-    """Let SQL read a committed version as ``name``; with a persistent catalog other sessions can too."""
+def name_in_catalog(spark: SparkSession, name: str, query: str) -> None:
+    """Let every session that shares the catalog read ``query`` as ``name``."""
     spark.catalog.dropTempView(name)
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
-
-
-def materialize(df: DataFrame, root: str, name: str) -> int:
-    """Replace table ``name`` under ``root`` with ``df``; return the number of rows written."""
-    return publish(df, root, name)[1]
-
-
-def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
-    """Path and row count of the newest committed version, or None before the first commit."""
-    latest = current_commit(spark, root, name)
-    return (latest["path"], int(latest["row_count"])) if latest else None
-
-
-def current_commit(spark: SparkSession, root: str, name: str) -> Row | None:
-    """The newest commit record of a table, or None before the first commit."""
-    if path_exists(spark, _commits_path(root, name)) is False:
-        return None
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root, name))
-        return commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-    except Exception as exc:  # the table was never committed
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The committed contents of table ``name``."""
-    found = current_version(spark, root, name)
-    if found is None:
-        raise FileNotFoundError(f"table {name} has no committed version under {root}")
-    return spark.read.parquet(found[0])
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")

@@ -11,11 +11,10 @@ parts.  This makes every write idempotent without a transactional sink, and
 no watermark is needed: rows arriving months late are folded in like any
 other, and nothing expires.
 
-Every ``compact_every`` batches the parts are folded into one compacted
-version, published with :mod:`custscope.sources.writer` and tagged with the
-last batch id it holds; readers then combine the compacted version with the
-later parts only.  Compaction runs inside the batch, so no part is being
-written meanwhile, and a replayed batch recompacts to the same contents.
+Every ``compact_every`` batches the parts are folded into one compacted folder,
+named for the last batch that it holds; readers then combine the newest complete
+one with the later parts only.  Compaction runs inside the batch, so no part is
+being written meanwhile, and a replayed batch recompacts to the same contents.
 """
 
 from __future__ import annotations
@@ -28,10 +27,9 @@ from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_start
 from custscope.functions.rounding import MONEY
-from custscope.operators import activity
-from custscope.sources import writer
+from custscope.operators import activity, sessions
 from custscope.sources.schemas import ACTIVITY_SOURCES, SCHEMAS
-from custscope.sources.storage import path_exists
+from custscope.sources.storage import finished_folders, new_run_id, path_exists
 
 PARTS = "parts"
 COMPACTED = "compacted"
@@ -88,7 +86,7 @@ def write_part(df: DataFrame, target: str, batch_id: int) -> None:
 def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """Everything written so far under ``target`` with the ``batch_id`` that wrote it.
 
-    The newest compacted version (its rows tagged with the last batch it
+    The newest compacted folder (its rows tagged with the last batch it
     holds) is combined with the parts of later batches.
     """
     full = schema + ", batch_id bigint"
@@ -102,18 +100,18 @@ def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
             parts = spark.createDataFrame([], full)
-    found = writer.current_commit(spark, target, COMPACTED)
-    if found is None:
+    found = finished_folders(spark, f"{target.rstrip('/')}/{COMPACTED}/*")
+    if not found:
         return parts
-    compacted = spark.read.schema(full).parquet(found["path"])
-    return compacted.unionByName(parts.where(F.col("batch_id") > found["last_batch"]))
+    last_batch = int(found[-1].rsplit("/", 1)[-1].split("-")[0])
+    return spark.read.schema(full).parquet(found[-1]).unionByName(parts.where(F.col("batch_id") > last_batch))
 
 
 def compact(spark: SparkSession, target: str, schema: str, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-    """Fold everything up to ``batch_id`` into one compacted version tagged with it."""
+    """Fold everything up to ``batch_id`` into one compacted folder named for it."""
     state = combine(read_parts(spark, target, schema).where(F.col("batch_id") <= batch_id))
-    path, rows = writer.write_version(state.withColumn("batch_id", F.lit(batch_id).cast("long")), target, COMPACTED)
-    writer.commit_version(spark, target, COMPACTED, path, rows, last_batch=batch_id)
+    folder = f"{target.rstrip('/')}/{COMPACTED}/{batch_id:012}-{new_run_id()}"
+    state.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(folder)
 
 
 def _batch_writer(
@@ -257,3 +255,59 @@ def streaming_monthly_activity(
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:
     """All pairs written so far."""
     return read_parts(spark, target, MONTHLY_SCHEMA).select("customer_id", "activity_month")
+
+
+# --- sessions of product events -----------------------------------------------------------
+
+SESSIONS_SCHEMA = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint"
+
+
+def streaming_sessions(
+    spark: SparkSession,
+    source: StreamInput,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    compact_every: int | None = None,
+) -> None:
+    """Maintain the sessions of every customer's product events.
+
+    Streaming deduplication lets each event through once, whatever is delivered
+    again later.  A batch writes the sessions that its own events form;
+    :func:`read_sessions` joins those of all batches, so that a late event extends a
+    session or connects two.
+    """
+    events = read_stream(spark, "product_events", source, max_files_per_trigger).where("customer_id is not null")
+    events = events.select("customer_id", "event_id", "event_timestamp").dropDuplicates()
+    form = lambda batch: sessions.merged_sessions(sessions.event_pieces(batch))
+    run(events, _batch_writer(spark, target, SESSIONS_SCHEMA, sessions.merged_sessions, compact_every, form), checkpoint, once=once)
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The sessions of everything read so far."""
+    return sessions.merged_sessions(read_parts(spark, target, SESSIONS_SCHEMA))
+
+
+# --- active days ---------------------------------------------------------------------------
+
+DAYS_SCHEMA = "customer_id string, activity_date date"
+
+
+def streaming_active_days(
+    spark: SparkSession,
+    inputs: Mapping[str, StreamInput],
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    compact_every: int | None = None,
+) -> None:
+    """Maintain the set of days on which each customer id was active in any source."""
+    days = activity_stream(spark, inputs, max_files_per_trigger).select("customer_id", "activity_date").dropDuplicates()
+    run(days, _batch_writer(spark, target, DAYS_SCHEMA, lambda parts: parts.drop("batch_id"), compact_every), checkpoint, once=once)
+
+
+def read_active_days(spark: SparkSession, target: str) -> DataFrame:
+    """All active days written so far."""
+    return read_parts(spark, target, DAYS_SCHEMA).select("customer_id", "activity_date")

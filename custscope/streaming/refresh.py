@@ -4,7 +4,7 @@ The activity streams are folded into the daily rollup; after every
 micro-batch the retention grid, LTV scores and churn tiers are recomputed
 from the rollup of everything delivered so far and published as new table
 versions.  Readers keep seeing the previous complete versions until the new
-ones are committed.  A rollup row stands for many timeline rows, and the
+ones are.  A rollup row stands for many timeline rows, and the
 scoring operators weigh rows by ``n_rows``, so the tables equal the batch
 results over the same input.
 """
@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custscope.plans import lifecycle
 from custscope.sources import writer
+from custscope.sources.storage import checkpointed
 from custscope.streaming.incremental import StreamInput, incremental_activity, read_rollup
 
 RESULT_TABLES = ("cohort_retention_results", "ltv_scores", "churn_risk_scores")
 
 
-def publish_results(spark: SparkSession, customers: DataFrame, frame: DataFrame, results_root: str) -> dict[str, int]:
+def publish_results(customers: DataFrame, frame: DataFrame) -> dict[str, int]:
     """Recompute and publish the three result tables from an activity frame; rows per table."""
     tables = {
         "cohort_retention_results": lifecycle.cohort_retention(customers, frame),
         "ltv_scores": lifecycle.ltv_scores(customers, frame),
         "churn_risk_scores": lifecycle.churn_risk_scores(customers, frame),
     }
-    return {name: writer.materialize(df, results_root, name) for name, df in tables.items()}
+    return {name: writer.materialize(df, name) for name, df in tables.items()}
 
 
 def incremental_refresh(
@@ -37,25 +38,27 @@ def incremental_refresh(
     customers: DataFrame,
     inputs: Mapping[str, StreamInput],
     rollup_target: str,
-    results_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
     once: bool = True,
     compact_every: int | None = None,
-) -> None:
-    """Fold arrived files into the rollup and republish the result tables after each batch.
+) -> dict[str, int]:
+    """Fold arrived files into the rollup and republish the result tables after each batch; their latest row counts.
 
-    With ``compact_every``, the rollup is compacted every N batches, so
-    rescoring reads one compacted version plus the newest parts.
+    The rollup is summed and written once per batch, and all three tables are
+    scored from that.  With ``compact_every``, it is compacted every N batches, so
+    summing reads one compacted folder plus the newest parts.
     """
+    counts: dict[str, int] = {}
 
     def rescore(batch_id: int) -> None:
-        publish_results(spark, customers, read_rollup(spark, rollup_target), results_root)
+        frame = checkpointed(read_rollup(spark, rollup_target))
+        counts.update(publish_results(customers, frame))
         if after_batch:
             after_batch(batch_id)
 
     incremental_activity(spark, inputs, rollup_target, checkpoint, max_files_per_trigger, rescore, once, compact_every)
-    if any(writer.current_version(spark, results_root, t) is None for t in RESULT_TABLES):
-        # Nothing has arrived yet: publish the tables of an empty timeline.
-        publish_results(spark, customers, read_rollup(spark, rollup_target), results_root)
+    if not counts:  # nothing new has arrived
+        counts.update(publish_results(customers, read_rollup(spark, rollup_target)))
+    return counts

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from custscope.operators import ranking, reports
 from custscope.plans import jobs, refresh
-from custscope.sources import writer
 from custscope.sources.schemas import ACTIVITY_SOURCES
 from custscope.sources.tables import load_sources
 from custscope.streaming import incremental
@@ -83,29 +82,6 @@ def test_results_and_views_can_be_read_by_name(spark, data_root, scratch):
     assert spark.table(refresh.TIMELINE_VIEW).count() and spark.table(refresh.MONTHLY_VIEW).count()
 
 
-def test_the_newest_commit_wins_whatever_the_time_zone(spark, scratch, monkeypatch):
-    import datetime as dt
-    import time
-
-    class Clock(dt.datetime):
-        moments = [dt.datetime(2025, 3, 9, 6, 59, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 9, 7, 30, tzinfo=dt.timezone.utc)]
-
-        @classmethod
-        def now(cls, tz=None):
-            return cls.moments.pop(0)
-
-    monkeypatch.setenv("TZ", "America/New_York")
-    time.tzset()
-    try:
-        monkeypatch.setattr(writer, "datetime", Clock)
-        for version in ("first", "second"):  # the local clock skips an hour in between
-            writer.commit_version(spark, str(scratch / "clock"), "t", version, 1)
-        assert writer.current_version(spark, str(scratch / "clock"), "t")[0] == "second"
-    finally:
-        monkeypatch.undo()
-        time.tzset()
-
-
 def test_tiles_tell_small_differences_apart(spark):
     df = spark.createDataFrame([(str(i), (5 - i) / 1000) for i in range(5)], "customer_id string, v double")
     exact = ranking.window_ntile(df, "v", "tile")

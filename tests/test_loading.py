@@ -29,20 +29,17 @@ def test_loading_twice_gives_equal_tables(spark, data_root, scratch):
         assert _same_bag(x, y) and _same_bag(x, delivered[name])
 
 
-def test_materialized_timeline_reads_back_as_the_timeline(spark, data_root, scratch):
+def test_materialized_timeline_reads_back_as_the_timeline(spark, data_root):
     src = load_sources(spark, str(data_root / "odd"))
     timeline = activity.unified_activity(src.activity())
-    root = str(scratch / "tables")
-    rows = writer.materialize(timeline, root, "customer_activity_unified")
-    back = writer.read_current(spark, root, "customer_activity_unified")
+    first, rows = writer.publish(timeline, "timeline_to_replace")
+    back = spark.table("timeline_to_replace")
     assert rows == timeline.count() == back.count()
     assert _same_bag(back, timeline)
-    # A second replacement commits a new version; the first stays readable until then.
-    first = writer.current_version(spark, root, "customer_activity_unified")
-    writer.materialize(timeline.where(F.col("source") == "event"), root, "customer_activity_unified")
-    second = writer.current_version(spark, root, "customer_activity_unified")
-    assert first[0] != second[0]
-    assert spark.read.parquet(first[0]).count() == rows
+    # A second replacement is a new version; whoever reads the first still can.
+    events = timeline.where(F.col("source") == "event")
+    assert writer.materialize(events, "timeline_to_replace") == spark.newSession().table("timeline_to_replace").count() < rows
+    assert spark.table(first).count() == rows
 
 
 def test_upsert_job_writes_a_new_location(spark, data_root):

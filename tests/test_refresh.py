@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from custscope.operators import activity
 from custscope.plans import lifecycle, refresh
 from custscope.sources import writer
 from custscope.sources.tables import load_sources
@@ -30,7 +31,7 @@ def test_fresh_run_records_every_step(spark, src, scratch):
     frame = refresh._frame(src)
     assert rows[2]["row_count"] == src.crm_customers.count()
     assert_same_bag(
-        writer.read_current(spark, root, "churn_risk_scores"),
+        spark.table("churn_risk_scores"),
         lifecycle.churn_risk_scores(src.crm_customers, frame).toPandas(),
     )
     assert spark.table(refresh.TIMELINE_VIEW).count() == frame.count()
@@ -57,18 +58,43 @@ def test_resume_skips_completed_steps(spark, src, scratch):
     assert all(r["status"] == "COMPLETED" for r in out)
     frame = refresh._frame(src)
     assert_same_bag(
-        writer.read_current(spark, root, "ltv_scores"), lifecycle.ltv_scores(src.crm_customers, frame).toPandas()
+        spark.table("ltv_scores"), lifecycle.ltv_scores(src.crm_customers, frame).toPandas()
     )
     # Nothing is left to resume: the next call is a fresh run.
     again = refresh.resume_refresh(spark, src, root).collect()
     assert not any(r["skipped"] for r in again) and {r["run_id"] for r in again} != {failed_run}
 
 
-def test_failed_write_keeps_previous_contents(spark, src, scratch):
-    root = str(scratch / "refresh-atomic")
+def test_failed_write_keeps_previous_contents(spark, src):
     df = lifecycle.churn_risk_scores(src.crm_customers, refresh._frame(src))
-    writer.materialize(df, root, "t")
-    before = writer.current_version(spark, root, "t")
+    rows = writer.materialize(df, "table_of_a_failed_write")
     with pytest.raises(Exception):
-        writer.materialize(df.withColumn("boom", F.raise_error(F.lit("disk full"))), root, "t")
-    assert writer.current_version(spark, root, "t") == before
+        writer.materialize(df.withColumn("boom", F.raise_error(F.lit("disk full"))), "table_of_a_failed_write")
+    assert spark.table("table_of_a_failed_write").count() == rows
+
+
+def test_drill_recovers_in_a_new_session(spark, src, scratch, data_root):
+    root = str(scratch / "drill")
+    events = refresh.recovery_drill(spark, str(data_root / "sf0.001"), root).orderBy("event_no").collect()
+    step = lambda kind, *names: [(kind, name) for name in names]
+    done = lambda name: [("step_started", name), ("step_completed", name)]
+    first = [("pipeline_started", None), *done("unification"), *done("cohort_retention"), ("step_started", "ltv_scoring"), ("step_failed", "ltv_scoring")]
+    second = [("resume_started", None), ("pipeline_started", None), *step("step_skipped", "unification", "cohort_retention")]
+    second += [*done("ltv_scoring"), *done("churn_risk_score"), ("pipeline_completed", None)]
+    assert [(e.event_type, e.step_name) for e in events] == first + second
+    assert [e.event_no for e in events] == list(range(1, 17)) and len({e.run_id for e in events}) == 1
+    assert [e.logged_at for e in events] == sorted(e.logged_at for e in events)
+    assert [e.error_message for e in events if e.error_message] == ["simulated failure"]
+    third = spark.newSession()
+    frame = refresh._frame(src)
+    tables = {
+        "cohort_retention_results": lifecycle.cohort_retention(src.crm_customers, frame),
+        "ltv_scores": lifecycle.ltv_scores(src.crm_customers, frame),
+        "churn_risk_scores": lifecycle.churn_risk_scores(src.crm_customers, frame),
+        refresh.TIMELINE_VIEW: activity.unified_activity(src.activity()),
+        refresh.MONTHLY_VIEW: activity.monthly_activity(frame),
+    }
+    for name, expected in tables.items():
+        assert_same_bag(third.sql(f"SELECT * FROM {name}"), expected.toPandas())
+    counts = {e.step_name: e.row_count for e in events if e.row_count is not None}
+    assert counts == {s: tables[t].count() for s, t in zip(refresh.STEP_NAMES[1:], tables)}

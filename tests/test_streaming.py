@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from custscope.operators import activity, features
+from custscope.operators import activity, features, sessions
 from custscope.plans import lifecycle
-from custscope.sources import writer
 from custscope.sources.schemas import ACTIVITY_SOURCES
+from custscope.sources.storage import finished_folders
 from custscope.sources.tables import load_sources
 from custscope.streaming import incremental, refresh
 from tests.helpers import assert_same_bag
@@ -115,7 +115,6 @@ def test_incremental_refresh_equals_batch_results(spark, delivered, split_files,
     deliver(split_files, root / "in", range(0, PARTS))
     inputs = incremental.table_folder_inputs(str(root / "in"))
     customers = load_sources(spark, delivered).crm_customers
-    results = str(root / "results")
     calls = []
 
     def crash_once(batch_id: int) -> None:
@@ -123,7 +122,7 @@ def test_incremental_refresh_equals_batch_results(spark, delivered, split_files,
         if len(calls) == 2:
             raise Stop("stopped after the second batch")
 
-    args = (spark, customers, inputs, str(root / "rollup"), results, str(root / "ckpt"))
+    args = (spark, customers, inputs, str(root / "rollup"), str(root / "ckpt"))
     with pytest.raises(Exception):
         refresh.incremental_refresh(*args, max_files_per_trigger=1, after_batch=crash_once)
     refresh.incremental_refresh(*args, max_files_per_trigger=1, compact_every=2)
@@ -135,7 +134,7 @@ def test_incremental_refresh_equals_batch_results(spark, delivered, split_files,
         "churn_risk_scores": lifecycle.churn_risk_scores(customers, frame),
     }
     for name, df in expected.items():
-        assert_same_bag(writer.read_current(spark, results, name), df.toPandas())
+        assert_same_bag(spark.table(name), df.toPandas())
 
 
 def test_rollup_frame_scores_like_the_timeline(spark, delivered):
@@ -155,7 +154,7 @@ def test_compaction_keeps_results(spark, delivered, split_files, scratch):
 
     target = str(root / "rollup")
     incremental.incremental_activity(spark, inputs, target, str(root / "c1"), max_files_per_trigger=1, compact_every=2)
-    assert writer.current_version(spark, target, incremental.COMPACTED) is not None
+    assert finished_folders(spark, f"{target}/{incremental.COMPACTED}/*")
     got = activity.rollup_output(incremental.read_rollup(spark, target))
     assert_same_bag(got, activity.rollup_output(activity.daily_rollup(frame)).toPandas())
 
@@ -178,12 +177,29 @@ def test_refresh_with_nothing_arrived(spark, delivered, scratch):
     for _, table, _ in ACTIVITY_SOURCES:
         (root / "in" / table).mkdir(parents=True, exist_ok=True)
     customers = load_sources(spark, delivered).crm_customers
-    results = str(root / "results")
-    refresh.incremental_refresh(
-        spark, customers, incremental.table_folder_inputs(str(root / "in")), str(root / "rollup"), results, str(root / "ckpt")
+    counts = refresh.incremental_refresh(
+        spark, customers, incremental.table_folder_inputs(str(root / "in")), str(root / "rollup"), str(root / "ckpt")
     )
     n = customers.count()
-    assert writer.current_version(spark, results, "ltv_scores")[1] == n
-    churn = writer.read_current(spark, results, "churn_risk_scores")
+    assert counts["ltv_scores"] == spark.table("ltv_scores").count() == n
+    churn = spark.table("churn_risk_scores")
     assert churn.where(F.col("churn_risk_tier") != "HEALTHY").count() == 0
     assert incremental.read_rollup(spark, str(root / "rollup")).count() == 0
+
+
+def test_sessions_and_silences_take_late_files(spark, delivered, split_files, scratch):
+    root = scratch / "stream-sessions"
+    inputs = incremental.table_folder_inputs(str(root / "in"))
+    for parts in (range(0, 1), range(1, PARTS)):
+        deliver(split_files, root / "in", parts)
+        events = (spark, inputs["product_events"], str(root / "sessions"), str(root / "c1"))
+        incremental.streaming_sessions(*events, max_files_per_trigger=1, compact_every=2)
+        incremental.streaming_active_days(spark, inputs, str(root / "days"), str(root / "c2"))
+    source = load_sources(spark, delivered)
+    once = source.product_events.where("customer_id is not null").select("customer_id", "event_id", "event_timestamp").distinct()
+    expected = sessions.merged_sessions(sessions.event_pieces(once))
+    assert_same_bag(incremental.read_sessions(spark, str(root / "sessions")), expected.toPandas())
+    days = batch_frame(spark, delivered).select("customer_id", "activity_date").distinct()
+    alerts = sessions.silence_alerts(source.crm_customers, days)
+    streamed = sessions.silence_alerts(source.crm_customers, incremental.read_active_days(spark, str(root / "days")))
+    assert_same_bag(streamed, alerts.toPandas())
