@@ -57,13 +57,15 @@ def segment_revenue_at_purchase(customers: DataFrame, transactions: DataFrame, u
     sign.
     """
     hub = customers.select("customer_id", "segment").join(last_changes(updates), "customer_id", "full")
-    sales = transactions.select("customer_id", "transaction_date", to_cents(F.col("amount")).alias("amount")).join(hub, "customer_id", "left")
+    # A day's purchases share their segment, so a heavy customer meets its changes with one row a day.
+    daily = transactions.groupBy("customer_id", "transaction_date").agg(F.count("*").alias("n"), F.sum(to_cents(F.col("amount"))).alias("amount"))
+    sales = daily.join(hub, "customer_id", "left")
     due = F.array_max(F.filter("changes", lambda c: F.to_date(c.updated_at) <= F.col("transaction_date")))
     held = sales.withColumn("change", due).withColumn(
         "segment", F.when(F.col("change").isNotNull(), F.col("change.segment")).otherwise(F.col("segment"))
     )
     return held.groupBy(month_start("transaction_date").alias("month"), "segment").agg(
-        F.count("*").alias("purchases"),
+        F.sum("n").alias("purchases"),
         F.count_distinct("customer_id").alias("customers"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("revenue"),
     )

@@ -31,59 +31,6 @@ def _order(value: str, id_col: str, nulls_first: bool) -> list[Column]:
     return [v, F.col(id_col).asc()]
 
 
-def global_rank(
-    df: DataFrame,
-    value: str,
-    id_col: str,
-    rank_col: str,
-    nulls_first: bool = True,
-    total_col: str | None = None,
-) -> DataFrame:
-    """Add ``rank_col``: the 1-based position of each row sorted by ``(value, id_col)``.
-
-    With ``total_col``, also add the row count N of ``df``.
-
-    ``id_col`` must be unique.  The positioned rows are checkpointed to the
-    session's checkpoint folder, so the per-range counts and the ranks always
-    come from the same partitioning, also after a lost executor.
-    """
-    checkpoint_root(df.sparkSession)
-    order = _order(value, id_col, nulls_first)
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
-        )
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy(_PID).agg(F.count("*").alias("_n"))
-    # One row per range partition: the running total needs no shuffle of customer rows.
-    offsets = counts.select(
-        _PID,
-        (F.sum("_n").over(Window.orderBy(_PID)) - F.col("_n")).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).cast("long").alias("_total"),
-    )
-    ranked = ranged.join(F.broadcast(offsets), _PID)
-    ranked = ranked.withColumn(rank_col, (F.col("_offset") + F.col(_POS) + 1).cast("long"))
-    if total_col:
-        ranked = ranked.withColumnRenamed("_total", total_col)
-    return ranked.drop(_PID, _POS, "_offset", "_total")
-
-
-def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
-    """NTILE bucket of 1-based ``rank`` among ``n`` rows."""
-    q = F.call_function("div", n, F.lit(tiles).cast("long"))
-    r = n - q * tiles
-    big = r * (q + 1)
-    first = F.call_function("div", rank - 1, q + 1) + 1
-    # q is 0 only when n < tiles, and then every rank takes the first branch.
-    rest = r + F.call_function("div", rank - 1 - big, F.greatest(q, F.lit(1).cast("long"))) + 1
-    return F.when(rank <= big, first).otherwise(rest).cast("long")
-
-
 def ntile(
     df: DataFrame,
     value: str,
@@ -96,21 +43,6 @@ def ntile(
     return ntile_columns(df, [(value, out_col, nulls_first)], id_col, tiles)
 
 
-def ntile_by_rank(
-    df: DataFrame,
-    value: str,
-    out_col: str,
-    id_col: str = "customer_id",
-    tiles: int = 5,
-    nulls_first: bool = True,
-) -> DataFrame:
-    """The same tiles computed from each row's global rank."""
-    rank_col, total_col = "_rank_" + out_col, "_total_" + out_col
-    ranked = global_rank(df, value, id_col, rank_col, nulls_first, total_col)
-    tile = tile_of_rank(F.col(rank_col), F.col(total_col), tiles)
-    return ranked.withColumn(out_col, tile).drop(rank_col, total_col)
-
-
 def window_ntile(
     df: DataFrame,
     value: str,

@@ -83,6 +83,11 @@ def write_part(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_part_path(target, batch_id))
 
 
+def read_part(spark: SparkSession, target: str, batch_id: int, schema: str) -> DataFrame:
+    """What one batch wrote."""
+    return spark.read.schema(schema).parquet(_part_path(target, batch_id))
+
+
 def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """Everything written so far under ``target`` with the ``batch_id`` that wrote it.
 
@@ -168,11 +173,12 @@ def incremental_activity(
     called with the batch id once its part is written.
     """
 
-    batch = _batch_writer(spark, target, ROLLUP_SCHEMA, _sum_rollup, compact_every, activity.daily_rollup, after_batch)
+    batch = _batch_writer(spark, target, ROLLUP_SCHEMA, sum_rollup, compact_every, activity.daily_rollup, after_batch)
     run(activity_stream(spark, inputs, max_files_per_trigger), batch, checkpoint, once=once)
 
 
-def _sum_rollup(parts: DataFrame) -> DataFrame:
+def sum_rollup(parts: DataFrame) -> DataFrame:
+    """One row per customer, day and source from the parts of several batches."""
     return parts.groupBy("customer_id", "activity_date", "source").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("spend").cast(MONEY).alias("spend")
     )
@@ -180,7 +186,7 @@ def _sum_rollup(parts: DataFrame) -> DataFrame:
 
 def read_rollup(spark: SparkSession, target: str) -> DataFrame:
     """The daily rollup of everything folded in so far, as an activity frame."""
-    return _sum_rollup(read_parts(spark, target, ROLLUP_SCHEMA))
+    return sum_rollup(read_parts(spark, target, ROLLUP_SCHEMA))
 
 
 # --- first and last activity per customer ----------------------------------------------

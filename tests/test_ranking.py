@@ -46,14 +46,6 @@ def test_ties_are_split_by_id(spark):
     assert [r["t"] for r in got] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
-def test_rank_based_tiles_agree(spark):
-    rnd = random.Random(7)
-    df = _frame(spark, [rnd.choice([None, 0, 1, 2, rnd.randint(0, 50)]) for _ in range(97)])
-    a = ranking.ntile(df, "v", "t").select("customer_id", "t")
-    b = ranking.ntile_by_rank(df, "v", "t").select("customer_id", "t")
-    assert sorted(a.collect()) == sorted(b.collect())
-
-
 def test_several_metrics_in_one_sort(spark):
     rnd = random.Random(3)
     rows = [(f"id{i:04d}", rnd.choice([None, 1, 2, 3]), rnd.randint(0, 9), float(rnd.choice([0, 0, 1.5, 2.25, 7]))) for i in range(141)]

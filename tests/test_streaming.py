@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -203,3 +204,18 @@ def test_sessions_and_silences_take_late_files(spark, delivered, split_files, sc
     alerts = sessions.silence_alerts(source.crm_customers, days)
     streamed = sessions.silence_alerts(source.crm_customers, incremental.read_active_days(spark, str(root / "days")))
     assert_same_bag(streamed, alerts.toPandas())
+
+
+def test_only_customers_that_a_batch_concerns_are_scored_again(spark):
+    day = lambda text: dt.date.fromisoformat(text)
+    schema = "customer_id string, activity_date date, source string, n_rows bigint, spend decimal(38,2)"
+    old = [("quiet", day("2025-05-20"), "event", 1, None), ("edge", day("2025-03-10"), "event", 2, None), ("busy", day("2025-06-01"), "event", 1, None)]
+    arrived = spark.createDataFrame([("busy", day("2025-06-15"), "event", 3, None), (None, day("2025-01-05"), "social", 1, None)], schema)
+    before = spark.createDataFrame(old, schema)
+    every = before.union(arrived)
+    state = refresh.customer_state(before, F.lit(day("2025-06-01")))
+    today = F.lit(day("2025-06-15"))
+    again = refresh.customers_to_score(state, every, arrived, today)
+    assert {r.customer_id for r in again.collect()} == {"busy", "edge", None}
+    merged = refresh.customer_state(every.join(again, "customer_id", "left_semi"), today).unionByName(refresh.carried_over(state, again, today))
+    assert_same_bag(merged.drop("active_months"), refresh.customer_state(every, today).drop("active_months").toPandas())
