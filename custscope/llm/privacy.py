@@ -78,7 +78,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 def _disclosing_terms(docs: DataFrame) -> DataFrame:
     """Hashes (``term``) of the words that disclose some value, from all words of the documents that hold one."""
-    holders = written(docs.select("text").mapInArrow(_hold, "text string, values array<long>"), "documents-with-values")
+    holders = docs.select("text").mapInArrow(_hold, "text string, values array<long>")
     # Copies of a text have the same surroundings, so each text is looked at once and counts as often as it occurs.
     holders = written(holders.groupBy("text").agg(F.first("values").alias("values"), F.count("*").alias("copies")), "texts-with-values")
     values = holders.select(F.explode("values").alias("value"), "copies").groupBy("value")
