@@ -17,12 +17,15 @@ who are still active counted as censored):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custscope.functions.dates import month_shift
 from custscope.functions.rounding import MONEY
 from custscope.operators import value
+from custscope.operators.hazards import Hazards
 
 #: Days without activity after which a customer counts as gone.
 SILENT_DAYS = 90
@@ -37,18 +40,18 @@ def past_date(ref_date: Column) -> Column:
     return month_shift(ref_date, LOOKBACK_MONTHS)
 
 
-def lifetimes(past: DataFrame, current: DataFrame, ref_date: Column) -> DataFrame:
-    """``customer_id, rfm_segment, churned, follow_up_days`` of every observed customer.
+def lifetimes(past: DataFrame, current: DataFrame, ref_date: Column, keep: Sequence[str] = ("rfm_segment",)) -> DataFrame:
+    """``customer_id``, the columns ``keep``, ``churned`` and ``follow_up_days`` of every observed customer.
 
-    ``past`` has ``customer_id, rfm_segment, recency_days`` as of the past
+    ``past`` has ``customer_id, recency_days`` and the columns ``keep`` as of the past
     date; ``current`` has ``customer_id, last_activity_date, recency_days`` at T.
     """
     churned = F.col("recency_days") > SILENT_DAYS
     end = F.when(churned, F.date_add("last_activity_date", SILENT_DAYS + 1)).otherwise(ref_date)
     now = current.select("customer_id", churned.alias("churned"), end.alias("_end"))
-    observed = past.where(F.col("recency_days") <= SILENT_DAYS).select("customer_id", "rfm_segment")
+    observed = past.where(F.col("recency_days") <= SILENT_DAYS).select("customer_id", *keep)
     return observed.join(now, "customer_id").select(
-        "customer_id", "rfm_segment", "churned", F.datediff("_end", past_date(ref_date)).alias("follow_up_days")
+        "customer_id", *keep, "churned", F.datediff("_end", past_date(ref_date)).alias("follow_up_days")
     )
 
 
@@ -82,3 +85,20 @@ def fitted_horizons(past: DataFrame, current: DataFrame, ref_date: Column) -> Da
         (F.col("_spend") * F.col("assumed_horizon") / 6).alias("assumed_ltv"),
         (F.col("_spend") * F.col("fitted_horizon") / 6).alias("fitted_ltv"),
     )
+
+
+#: What a customer's own lifetime is predicted from.
+BEHAVIOUR = ("recency_days", "frequency_months", "monetary_6mo", "source_diversity")
+
+
+def customer_values(current: DataFrame, model: Hazards, horizon: int) -> DataFrame:
+    """``customer_id, expected_months, expected_ltv`` of every customer in the ``horizon`` days ahead.
+
+    The months are those that the model expects the customer to stay, and the value is
+    today's monthly spend over them.  Both are 0 for customers who have already left.
+    """
+    stays = F.coalesce(F.col("recency_days") <= SILENT_DAYS, F.lit(False))
+    months = F.when(stays, model.expected_days(horizon) / MONTH_DAYS).otherwise(0.0)
+    valued = current.select("customer_id", "monetary_6mo", months.alias("expected_months"))
+    spend = F.col("monetary_6mo").cast("double")
+    return valued.select("customer_id", "expected_months", (F.col("expected_months") * spend / 6).alias("expected_ltv"))

@@ -19,7 +19,9 @@ from custscope.operators import (
     churn,
     curation,
     features,
+    hazards,
     history,
+    journeys,
     purchases,
     quality,
     reports,
@@ -32,7 +34,7 @@ from custscope.operators import (
 from custscope.plans import lifecycle, refresh
 from custscope.sources import loading, tables, writer
 from custscope.sources.schemas import SCHEMAS
-from custscope.sources.storage import new_run_id, run_folder, warehouse_root
+from custscope.sources.storage import checkpointed, new_run_id, run_folder, warehouse_root
 from custscope.streaming import incremental
 from custscope.streaming import refresh as stream_refresh
 from custscope.sources.tables import Sources, load_sources, load_tables
@@ -637,6 +639,23 @@ def survival_ltv_horizon_job(spark: SparkSession, folder: str) -> DataFrame:
     return survival.fitted_horizons(past, current, t)
 
 
+def customer_survival_ltv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value per customer from a Cox model of who churned in the last twelve months.
+
+    The fitted coefficients are written as table ``customer_survival_coefficients``.
+    """
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    t = activity.reference_date_value(frame)
+    past = lifecycle.hub_feature_table(src.crm_customers, frame, as_of=survival.past_date(t))
+    current = checkpointed(lifecycle.hub_feature_table(src.crm_customers, frame))
+    model = hazards.fit_hazards(checkpointed(survival.lifetimes(past, current, t, survival.BEHAVIOUR)), survival.BEHAVIOUR)
+    fitted = list(zip(model.features, model.coefficients))
+    _publish(spark, spark.createDataFrame(fitted, "feature string, coefficient double"), "customer_survival_coefficients")
+    horizon = spark.range(1).select(F.date_diff(t, survival.past_date(t))).first()[0] or 0
+    return survival.customer_values(current, model, horizon)
+
+
 def churn_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customers of each churn tier who went silent in the 90 days after each month end."""
     src = load_sources(spark, folder)
@@ -708,3 +727,21 @@ def segment_revenue_at_purchase_job(spark: SparkSession, folder: str) -> DataFra
     """Monthly revenue by the segment held at the time of purchase."""
     t = load_tables(spark, folder, ("crm_customers", "transactions", "crm_customer_updates"))
     return purchases.segment_revenue_at_purchase(t["crm_customers"], t["transactions"], t["crm_customer_updates"])
+
+
+def purchase_attribution_job(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Monthly revenue credited to the kinds of contact in the ``days`` days before each purchase."""
+    return journeys.purchase_attribution(_frame(load_sources(spark, folder)), days)
+
+
+def signup_activation_job(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """New customers per signup month and channel who were active, filled a cart and bought within ``days`` days."""
+    src = load_sources(spark, folder)
+    return journeys.signup_activation(src.crm_customers, src.activity(), days)
+
+
+def support_outcome_churn_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who fell silent after a support contact, by its outcome and rating."""
+    src = load_sources(spark, folder)
+    timeline = activity.unified_activity(src.activity())
+    return journeys.support_outcome_churn(src.crm_customers, src.activity()["support_interactions"], timeline)
