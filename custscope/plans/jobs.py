@@ -19,6 +19,7 @@ from custscope.operators import (
     churn,
     curation,
     features,
+    forecast,
     hazards,
     history,
     journeys,
@@ -665,6 +666,21 @@ def churn_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     return history.churn_backtest(tiers, frame, last)
 
 
+def churn_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of every active customer to fall silent within 90 days, at T and, with the outcome, 90 days earlier."""
+    src = load_sources(spark, folder)
+    frame = _frame(src)
+    t = activity.reference_date_value(frame)
+    dates = [F.date_sub(t, forecast.PERIOD_DAYS * back) for back in range(3)]
+    hub = src.crm_customers.select("customer_id")
+    rows = checkpointed(forecast.snapshots(frame.join(hub, "customer_id", "left_semi"), dates))
+    now, past, before = (rows.where(F.col("as_of_date") == date) for date in dates)
+    tested = forecast.churn_probability(before, past)
+    ahead = forecast.churn_probability(past, now).withColumn("lost", F.lit(None).cast("boolean"))
+    columns = ["as_of_date", "customer_id", "churn_probability", "lost"]
+    return tested.select(columns).union(ahead.select(columns))
+
+
 def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The updated hub and the cleaned timeline; rows of nobody are written apart, as they came."""
     src = load_sources(spark, folder)
