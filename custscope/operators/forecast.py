@@ -26,6 +26,8 @@ FADING_DAYS = 45
 LOOKBACKS = ((0, 30), (0, 60), (0, 90), (90, 180), (0, 180), (0, 360))
 #: Strength of the ridge penalty, on standardised features.
 PENALTY = 1e-4
+#: Relative gain at which fitting ends; each step reads the snapshot once, and later ones hardly change a forecast.
+TOLERANCE = 1e-4
 
 
 def snapshots(frame: DataFrame, dates: Sequence[Column], days: int = PERIOD_DAYS) -> DataFrame:
@@ -76,6 +78,6 @@ def churn_probability(known: DataFrame, current: DataFrame) -> DataFrame:
     """
     if known.isEmpty():
         return current.withColumn("churn_probability", F.lit(0.5))
-    learner = LogisticRegression(labelCol="label", regParam=PENALTY, family="binomial")
+    learner = LogisticRegression(labelCol="label", regParam=PENALTY, tol=TOLERANCE, family="binomial")
     model = learner.fit(known.select(F.col("lost").cast("double").alias("label"), "features"))
     return model.transform(current).withColumn("churn_probability", vector_to_array("probability")[1])
