@@ -80,4 +80,8 @@ def churn_probability(known: DataFrame, current: DataFrame) -> DataFrame:
         return current.withColumn("churn_probability", F.lit(0.5))
     learner = LogisticRegression(labelCol="label", regParam=PENALTY, tol=TOLERANCE, family="binomial")
     model = learner.fit(known.select(F.col("lost").cast("double").alias("label"), "features"))
-    return model.transform(current).withColumn("churn_probability", vector_to_array("probability")[1])
+    # The model itself holds on to its session and cannot always be sent to tasks; its coefficients can.
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    products = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
+    log_odds = F.aggregate(products, F.lit(float(model.intercept)), lambda total, part: total + part)
+    return current.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))

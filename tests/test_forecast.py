@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from custscope.operators.forecast import churn_probability, snapshots
@@ -42,6 +43,15 @@ def test_nothing_to_learn_from(spark):
     assert churn_probability(now, now).first().churn_probability == pytest.approx(1)
 
 
+def test_forecast_after_rows_were_counted_on_a_write(spark, scratch):
+    counted = Observation("rows")
+    spark.range(3).observe(counted, F.count("*").alias("n")).write.parquet(str(scratch / "counted-rows"))
+    assert counted.get == {"n": 3}
+    now = snapshots(frame_of(spark, [("a", 5, "event"), ("b", 80, "event"), ("b", -9, "event")]), [F.lit(DAY)])
+    chance = {r.customer_id: r.churn_probability for r in churn_probability(now, now).collect()}
+    assert chance["a"] > 0.5 > chance["b"]
+
+
 def test_forecast_beats_recency(spark, data_root):
     folder = str(data_root / "sf0.01")
     result = jobs.churn_prediction_job(spark, folder)
