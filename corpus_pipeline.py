@@ -42,17 +42,22 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group: shingles of five words, similarity from 0.8.
 
-    Documents are compared as they were delivered.  A copy has lost the lines that it
-    shares with its original, so that what is left of the two no longer looks alike.
+    The documents that are left are compared twice: as they are now, and as they were
+    delivered.  A copy has lost the lines that it shares with its original, so that
+    what is left of the two no longer looks alike.
     """
-    delivered = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=5)
-    groups = delivered.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "component_id")
-    groups = written(groups, "groups-of-copies")
-    first = groups.groupBy("component_id").agg(F.min("doc_id").alias("first"))
-    copies = groups.join(first, "component_id").where("doc_id > first").select("doc_id").distinct()
+    now = docs.select("doc_id", "text")
+    delivered = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    left = delivered.join(now.select("doc_id").distinct(), "doc_id", "left_semi")
+    copies = _later_copies(now).union(_later_copies(left)).distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Ids of the documents that have a near duplicate with a smaller id."""
+    return written(near_duplicates(texts, shingle=5).where("not kept").select("doc_id").distinct(), "later-copies")
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item, or of which a shorter item makes up most."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")

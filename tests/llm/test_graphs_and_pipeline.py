@@ -71,6 +71,20 @@ def test_pipeline_leaves_no_fragments_of_near_copies(spark, scratch):
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(folder)).collect()} == set(range(len(clean)))
 
 
+def test_near_duplicates_are_sought_among_the_texts_that_are_left(spark, scratch):
+    rng = random.Random(4)
+    same, other, bridge = paragraph(rng, 4), paragraph(rng, 4), paragraph(rng, 30).split()
+    folder = scratch / "edited"
+    # Documents 0 and 1 became alike by editing; 2 and 4 are alike only through 3, which was dropped before.
+    chain = [" ".join(bridge), " ".join(bridge[45:]), " ".join(bridge[90:])]
+    table(spark, [f"{same}\n{paragraph(rng, 9)}", f"{same}\n{paragraph(rng, 9)}", chain[0], chain[1], chain[2], other]).write.parquet(
+        str(folder / "documents.parquet")
+    )
+    left = table(spark, [same, same, chain[0], None, chain[2], other]).where("doc_id != 3")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, left, str(folder))
+    assert {row.doc_id for row in kept.collect()} == {0, 2, 4, 5}
+
+
 def test_short_benchmark_items_drop_only_documents_they_mostly_fill(spark, scratch):
     rng = random.Random(5)
     item = paragraph(rng, 3)
