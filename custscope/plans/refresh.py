@@ -135,8 +135,18 @@ def _ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_refresh_checkpoints"
 
 
+def _append(spark: SparkSession, path: str, row: tuple, schema: StructType) -> None:
+    """Add a row in a folder of its own, as runs that write to one folder at the same time clear each other's unfinished files."""
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{path}/{new_run_id()}")
+
+
+def _appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows added under ``path``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def _record(spark: SparkSession, root: str, row: tuple) -> None:
-    spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(_ledger_path(root))
+    _append(spark, _ledger_path(root), row, LEDGER_SCHEMA)
 
 
 def _events_path(root: str) -> str:
@@ -149,12 +159,12 @@ def _log(
     """Print an event and store it, as it happens."""
     row = (run_id, event, step, rows, error, _now())
     print(json.dumps(dict(zip(EVENT_SCHEMA.fieldNames(), row)), default=str), file=sys.stderr, flush=True)
-    spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(_events_path(root))
+    _append(spark, _events_path(root), row, EVENT_SCHEMA)
 
 
 def events(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """The stored events of a run and its resumptions, numbered from 1 in the order in which they happened."""
-    stored = spark.read.schema(EVENT_SCHEMA).parquet(_events_path(root)).where(F.col("run_id") == run_id)
+    stored = _appended(spark, _events_path(root), EVENT_SCHEMA).where(F.col("run_id") == run_id)
     in_order = F.row_number().over(Window.partitionBy("run_id").orderBy("logged_at")).cast("long")
     return stored.select(in_order.alias("event_no"), *EVENT_SCHEMA.fieldNames())
 
@@ -164,7 +174,7 @@ def checkpoint_rows(spark: SparkSession, root: str) -> DataFrame:
     if path_exists(spark, _ledger_path(root)) is False:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(root))
+        ledger = _appended(spark, _ledger_path(root), LEDGER_SCHEMA)
         ledger.limit(1).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):

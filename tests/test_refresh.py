@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,15 @@ def test_resume_skips_completed_steps(spark, src, scratch):
     assert not any(r["skipped"] for r in again) and {r["run_id"] for r in again} != {failed_run}
 
 
+def test_runs_at_the_same_time_keep_all_their_events(spark, scratch):
+    root = str(scratch / "refresh-together")
+    with ThreadPoolExecutor(8) as pool:
+        runs = [pool.submit(refresh.run_steps, spark, None, root, f"run-{i}", steps={"nothing": lambda *_: i}) for i in range(16)]
+        assert [len(run.result()) for run in runs] == [1] * 16
+    assert [refresh.events(spark, root, f"run-{i}").count() for i in range(16)] == [4] * 16
+    assert refresh.checkpoint_rows(spark, root).where("status = 'COMPLETED'").count() == 16
+
+
 def test_failed_write_keeps_previous_contents(spark, src):
     df = lifecycle.churn_risk_scores(src.crm_customers, refresh._frame(src))
     rows = writer.materialize(df, "table_of_a_failed_write")
