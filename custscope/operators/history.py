@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from custscope.functions.dates import month_shift, month_start
 from custscope.functions.rounding import round_ratio
 from custscope.operators import churn
-from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS
+from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS, daily_rows
 
 
 def _month_starts(lo: Column, hi: Column) -> Column:
@@ -35,7 +35,7 @@ def churn_tier_history(customers: DataFrame, frame: DataFrame, first_date: Colum
     """
     first_month, last_month = F.trunc(first_date, "month"), F.trunc(ref_date, "month")
     last_end = F.last_day(ref_date)
-    daily = frame.groupBy("customer_id", "activity_date").agg(F.sum("n_rows").alias("n"))
+    daily = daily_rows(frame)
 
     # Each day feeds the month ends 0..6 months after its own month, within its window.
     d = F.col("activity_date")
@@ -58,7 +58,7 @@ def churn_tier_history(customers: DataFrame, frame: DataFrame, first_date: Colum
     panel = signed.select("customer_id", _month_starts(F.col("start"), last_month).alias("month")).withColumn(
         "_in_panel", F.lit(True)
     )
-    latest = daily.groupBy("customer_id", month_start("activity_date").alias("month")).agg(
+    latest = daily.groupBy("customer_id", "month").agg(
         F.max("activity_date").alias("_month_last")
     )
     both = panel.join(latest, ["customer_id", "month"], "full")
