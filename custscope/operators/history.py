@@ -18,6 +18,7 @@ from custscope.functions.dates import month_shift, month_start
 from custscope.functions.rounding import round_ratio
 from custscope.operators import churn
 from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS, daily_rows
+from custscope.sources.storage import dealt
 
 
 def _month_starts(lo: Column, hi: Column) -> Column:
@@ -109,7 +110,8 @@ def churn_backtest(history: DataFrame, frame: DataFrame, ref_date: Column, days:
     Returns ``as_of_date, churn_risk_tier, customers, lost_customers, lost_pct,
     lift``, the last being the tier's lost share over that of all tiers.
     """
-    first = frame.groupBy("customer_id", F.last_day("activity_date").alias("as_of_date")).agg(
+    dated = frame.select("customer_id", F.last_day("activity_date").alias("as_of_date"), "activity_date")
+    first = dealt(dated, "customer_id", "as_of_date", counted=frame).groupBy("customer_id", "as_of_date").agg(
         F.min("activity_date").alias("_first")
     )
     later = Window.partitionBy("customer_id").orderBy("as_of_date").rowsBetween(1, Window.unboundedFollowing)

@@ -27,6 +27,7 @@ def _curated(src):
 
 GROUPINGS = {
     "churn tier history": _history,
+    "churn backtest": _backtest,
 }
 
 
