@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from custscope.functions.dates import month_diff, month_start
 from custscope.functions.rounding import round_ratio
 from custscope.operators import churn, value
-from custscope.operators.activity import SOURCE_TAGS
+from custscope.operators.activity import SOURCE_TAGS, daily_rows
 from custscope.operators.features import source_bit
 from custscope.operators.retention import cohort_assignment
 
@@ -44,7 +44,7 @@ def never_active_customers(customers: DataFrame, frame: DataFrame) -> DataFrame:
 
 def pre_signup_activity(customers: DataFrame, frame: DataFrame) -> DataFrame:
     """Hub customers with timeline rows dated before their recorded signup date."""
-    daily = frame.groupBy("customer_id", "activity_date").agg(F.sum("n_rows").alias("n"))
+    daily = daily_rows(frame)
     hub = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
     per = daily.join(hub, "customer_id").groupBy("customer_id", "signup_date").agg(
         F.min("activity_date").alias("first_activity_date"),

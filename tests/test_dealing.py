@@ -28,6 +28,7 @@ def _curated(src):
 GROUPINGS = {
     "churn tier history": _history,
     "churn backtest": _backtest,
+    "activity before signup": lambda src: reports.pre_signup_activity(src.crm_customers, activity.activity_frame(src.activity())),
 }
 
 
