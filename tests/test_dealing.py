@@ -29,6 +29,7 @@ GROUPINGS = {
     "churn tier history": _history,
     "churn backtest": _backtest,
     "activity before signup": lambda src: reports.pre_signup_activity(src.crm_customers, activity.activity_frame(src.activity())),
+    "repeated keys": lambda src: quality.duplicate_keys(src.tables()),
 }
 
 
