@@ -29,7 +29,7 @@ from custscope.functions.dates import month_start
 from custscope.functions.rounding import MONEY
 from custscope.operators import activity, sessions
 from custscope.sources.schemas import ACTIVITY_SOURCES, SCHEMAS
-from custscope.sources.storage import finished_folders, new_run_id, path_exists
+from custscope.sources.storage import dealt, finished_folders, new_run_id, path_exists
 
 PARTS = "parts"
 COMPACTED = "compacted"
@@ -177,9 +177,9 @@ def incremental_activity(
     run(activity_stream(spark, inputs, max_files_per_trigger), batch, checkpoint, once=once)
 
 
-def sum_rollup(parts: DataFrame) -> DataFrame:
-    """One row per customer, day and source from the parts of several batches."""
-    return parts.groupBy("customer_id", "activity_date", "source").agg(
+def sum_rollup(parts: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """One row per customer, day and source from the parts of several batches; ``counted`` has at least as many rows."""
+    return dealt(parts, "customer_id", "activity_date", counted=counted).groupBy("customer_id", "activity_date", "source").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.sum("spend").cast(MONEY).alias("spend")
     )
 

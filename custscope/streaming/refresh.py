@@ -63,7 +63,7 @@ def update_state(spark: SparkSession, rollup_target: str, batch_id: int) -> Data
     if earlier:
         state = spark.read.parquet(earlier[-1])
         again = customers_to_score(state, every, read_part(spark, rollup_target, batch_id, ROLLUP_SCHEMA), ref_date)
-        scored = customer_state(sum_rollup(every.join(again, "customer_id", "left_semi")), ref_date)
+        scored = customer_state(sum_rollup(every.join(again, "customer_id", "left_semi"), counted=every), ref_date)
         state = scored.unionByName(carried_over(state, again, ref_date))
     else:
         state = customer_state(sum_rollup(every), ref_date)

@@ -30,6 +30,7 @@ GROUPINGS = {
     "churn backtest": _backtest,
     "activity before signup": lambda src: reports.pre_signup_activity(src.crm_customers, activity.activity_frame(src.activity())),
     "repeated keys": lambda src: quality.duplicate_keys(src.tables()),
+    "daily rollup": lambda src: activity.daily_rollup(activity.activity_frame(src.activity())),
 }
 
 
