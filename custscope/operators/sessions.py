@@ -11,20 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custscope.sources.storage import dealt
+
 #: Minutes without an event after which a session has ended.
 GAP_MINUTES = 30
 #: Days of silence that are reported.
 SILENCES = (45, 90)
 
 
-def merged_sessions(pieces: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def merged_sessions(pieces: DataFrame, gap_minutes: int = GAP_MINUTES, stored: bool = False) -> DataFrame:
     """Join each customer's ``session_start, session_end, n_events`` that lie at most the gap apart.
 
     Pieces of one day are joined first.  What is left of a day is at most one
     session per gap, however many events a customer has, so that no customer's
-    events ever gather in one task.
+    events ever gather in one task.  Pieces that are ``stored``, and so can be
+    counted without making them again, are dealt to tasks by their number.
     """
-    by_day = _joined(pieces.withColumn("day", F.to_date("session_start")), ["customer_id", "day"], gap_minutes)
+    dated = pieces.withColumn("day", F.to_date("session_start"))
+    by_day = _joined(dealt(dated, "customer_id", "day", counted=pieces) if stored else dated, ["customer_id", "day"], gap_minutes)
     return _joined(by_day, ["customer_id"], gap_minutes)
 
 

@@ -292,7 +292,7 @@ def streaming_sessions(
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The sessions of everything read so far."""
-    return sessions.merged_sessions(read_parts(spark, target, SESSIONS_SCHEMA))
+    return sessions.merged_sessions(read_parts(spark, target, SESSIONS_SCHEMA), stored=True)
 
 
 # --- active days ---------------------------------------------------------------------------
