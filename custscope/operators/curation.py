@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from custscope.functions.rounding import MONEY, to_cents
 from custscope.operators.quality import orphan_ids
 from custscope.sources.schemas import ACTIVITY_SOURCES, key_column
+from custscope.sources.storage import dealt
 
 FULL_IDENTIFIER = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
@@ -59,10 +60,13 @@ def with_hub_id(rows: DataFrame, hub: DataFrame) -> DataFrame:
     return rows.join(spellings, "customer_id", "left").withColumn("hub_id", hub_id).drop("_hub_id", "_odd")
 
 
-def merged_rows(matched: DataFrame) -> DataFrame:
-    """One row per distinct delivered row of :func:`with_hub_id`, with the number of rows merged into it."""
+def merged_rows(matched: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """One row per distinct delivered row of :func:`with_hub_id`, with the number of rows merged into it.
+
+    ``counted`` has as many rows as ``matched``, such as those that ids were matched for.
+    """
     keys = ["source", "row_id", F.col("hub_id").alias("customer_id"), "activity_date", "amount"]
-    merged = matched.select(*keys).groupBy("source", "row_id", "customer_id", "activity_date", "amount")
+    merged = dealt(matched.select(*keys), "source", "row_id", counted=counted).groupBy("source", "row_id", "customer_id", "activity_date", "amount")
     return merged.agg(F.count("*").alias("n_rows")).withColumn("amount", F.col("amount").cast("double"))
 
 

@@ -31,6 +31,7 @@ GROUPINGS = {
     "activity before signup": lambda src: reports.pre_signup_activity(src.crm_customers, activity.activity_frame(src.activity())),
     "repeated keys": lambda src: quality.duplicate_keys(src.tables()),
     "daily rollup": lambda src: activity.daily_rollup(activity.activity_frame(src.activity())),
+    "cleaned timeline": _curated,
     "event sessions": lambda src: sessions.merged_sessions(sessions.event_pieces(src.product_events), stored=True),
 }
 
