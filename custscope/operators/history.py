@@ -1,12 +1,12 @@
 """Churn tiers at every month end, computed for all month ends in one pass.
 
 Scoring each month end separately would rescan the timeline once per month.
-Instead the timeline is summed per customer and day, and each daily row is
-sent to the (at most seven) month ends whose six-month window holds it.  The
-last activity on or before a month end is a running maximum over the
-customer's months, so history before the signup month still counts.  Rows
-per customer are bounded by the number of months, however heavy the
-customer.
+Instead the timeline is summed once per customer and month, split by the
+windows of the (at most seven) month ends that a month's days can fall into.
+A month end then adds up its customer's months before it, and the last
+activity by then is a running maximum over them, so history before the signup
+month still counts.  Rows per customer are bounded by the number of months,
+however heavy the customer.
 """
 
 from __future__ import annotations
@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 from custscope.functions.dates import month_shift, month_start
 from custscope.functions.rounding import round_ratio
 from custscope.operators import churn
-from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS, daily_rows
+from custscope.operators.activity import CHURN_PERIOD_MONTHS, VALUE_WINDOW_MONTHS
 from custscope.sources.storage import dealt
 
 
-def _month_starts(lo: Column, hi: Column) -> Column:
-    return F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+def _window_counts() -> dict[str, tuple[int, Column]]:
+    """Per column: how many months before a month end it counts, and a month's rows in that month end's window.
+
+    Windows begin and end within a month, so a month has a count of its own for each distance.
+    """
+    day, counts = F.col("activity_date"), {}
+    for back in range(VALUE_WINDOW_MONTHS + 1):
+        end = F.last_day(F.add_months("month", back))
+        six, three = month_shift(end, VALUE_WINDOW_MONTHS), month_shift(end, CHURN_PERIOD_MONTHS)
+        # A shifted date can overflow into the next month, but no further.
+        if back <= CHURN_PERIOD_MONTHS:
+            counts[f"last_{back}"] = back, day.between(three, end)
+        if back >= CHURN_PERIOD_MONTHS - 1:
+            counts[f"prior_{back}"] = back, day.between(six, three)
+    return {name: (back, F.sum(F.when(inside, F.col("n_rows")))) for name, (back, inside) in counts.items()}
 
 
 def churn_tier_history(customers: DataFrame, frame: DataFrame, first_date: Column, ref_date: Column) -> DataFrame:
@@ -35,46 +48,45 @@ def churn_tier_history(customers: DataFrame, frame: DataFrame, first_date: Colum
     activity_change_pct``.
     """
     first_month, last_month = F.trunc(first_date, "month"), F.trunc(ref_date, "month")
-    last_end = F.last_day(ref_date)
-    daily = daily_rows(frame)
-
-    # Each day feeds the month ends 0..6 months after its own month, within its window.
-    d = F.col("activity_date")
-    fanned = daily.select(
-        "customer_id", d, "n", F.explode(F.sequence(F.lit(0), F.lit(VALUE_WINDOW_MONTHS))).alias("_k")
-    ).withColumn("as_of_date", F.last_day(F.add_months(month_start(d), F.col("_k"))))
-    m = F.col("as_of_date")
-    six, three = month_shift(m, VALUE_WINDOW_MONTHS), month_shift(m, CHURN_PERIOD_MONTHS)
-    fanned = fanned.where((m <= last_end) & (d >= six))
-    periods = fanned.groupBy("customer_id", "as_of_date").agg(
-        F.sum(F.when(d.between(three, m), F.col("n")).otherwise(0)).cast("long").alias("last_3mo_activity"),
-        F.sum(F.when(d.between(six, three), F.col("n")).otherwise(0)).cast("long").alias("prior_3mo_activity"),
+    counts = _window_counts()
+    days = frame.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", month_start("activity_date").alias("month"), "activity_date", "n_rows"
+    )
+    active = dealt(days, "customer_id", "month", counted=frame).groupBy("customer_id", "month").agg(
+        F.max("activity_date").alias("_active"), *[count.alias(name) for name, (_, count) in counts.items()]
     )
 
     signed = customers.where(F.col("signup_date").isNotNull()).select(
-        "customer_id", F.greatest(month_start("signup_date"), first_month).alias("start")
+        "customer_id", F.greatest(month_start("signup_date"), first_month).alias("month"), last_month.alias("_until")
     )
     # Signups after the month of T get no rows (a reversed sequence would be an error).
-    signed = signed.where(F.col("start") <= last_month)
-    panel = signed.select("customer_id", _month_starts(F.col("start"), last_month).alias("month")).withColumn(
-        "_in_panel", F.lit(True)
+    signed = signed.where(F.col("month") <= F.col("_until"))
+    months = F.explode(F.sequence("month", F.coalesce("_until", "month"), F.expr("INTERVAL 1 MONTH")))
+    # A customer's months are only listed where its activity already is.
+    listed = signed.select(months).union(frame.select("activity_date"))
+    both = dealt(active.unionByName(signed, allowMissingColumns=True), "customer_id", counted=listed)
+    both = both.withColumn("month", months).withColumn("_at", F.year("month") * 12 + F.month("month"))
+
+    by_month = Window.partitionBy("customer_id").orderBy("_at")
+    period = lambda kind: sum(
+        F.coalesce(F.sum(name).over(by_month.rangeBetween(-back, -back)), F.lit(0))
+        for name, (back, _) in counts.items()
+        if name.startswith(kind)
     )
-    latest = daily.groupBy("customer_id", "month").agg(
-        F.max("activity_date").alias("_month_last")
-    )
-    both = panel.join(latest, ["customer_id", "month"], "full")
-    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    last_seen = both.withColumn("_last", F.max("_month_last").over(upto)).where(F.col("_in_panel"))
-    rows = last_seen.select(
-        "customer_id", F.last_day("month").alias("as_of_date"), "_last"
-    ).join(periods, ["customer_id", "as_of_date"], "left")
-    zero = F.lit(0).cast("long")
+    rows = both.select(
+        "customer_id",
+        F.last_day("month").alias("as_of_date"),
+        "_until",
+        F.max("_active").over(by_month.rangeBetween(Window.unboundedPreceding, 0)).alias("_last"),
+        period("last").cast("long").alias("last_3mo_activity"),
+        period("prior").cast("long").alias("prior_3mo_activity"),
+    ).where(F.col("_until").isNotNull())
     scored = rows.select(
         "as_of_date",
         "customer_id",
         F.datediff(F.col("as_of_date"), F.col("_last")).cast("long").alias("recency_days"),
-        F.coalesce("last_3mo_activity", zero).alias("last_3mo_activity"),
-        F.coalesce("prior_3mo_activity", zero).alias("prior_3mo_activity"),
+        "last_3mo_activity",
+        "prior_3mo_activity",
     )
     scored = churn.with_activity_change(scored)
     return scored.select(

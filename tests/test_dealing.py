@@ -51,3 +51,11 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     assert storage.dealt(spark.range(5000), "id").rdd.getNumPartitions() == 50
     few = spark.range(100)
     assert storage.dealt(few, "id") is few
+
+
+def test_a_customers_months_are_dealt_once(spark, data_root, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 300)
+    moves = history.tier_transitions(_history(load_sources(spark, str(data_root / "sf0.001"))))
+    plan = moves._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_customer = [line for line in plan if "Exchange hashpartitioning(customer_id" in line]
+    assert by_customer and all("REPARTITION_BY_NUM" in line for line in by_customer)
