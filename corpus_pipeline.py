@@ -48,7 +48,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     now = docs.select("doc_id", "text")
     delivered = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    left = delivered.join(now.select("doc_id").distinct(), "doc_id", "left_semi")
+    left = written(delivered.join(now.select("doc_id").distinct(), "doc_id", "left_semi"), "delivered-texts")
     copies = _later_copies(now).union(_later_copies(left)).distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

@@ -9,6 +9,7 @@ import numpy as np
 import corpus_pipeline
 from custscope.llm.components import connected_components
 from custscope.llm.embeddings import near_vectors
+from custscope.llm.store import FILTER_BITS, membership, passing
 from tests.llm.texts import ODD, by_id, paragraph, table
 
 
@@ -93,3 +94,10 @@ def test_short_benchmark_items_drop_only_documents_they_mostly_fill(spark, scrat
     texts = [f"{paragraph(rng, 3)} Paris", "Paris!", "It is the capital of France.", "we saw Paris", f"{paragraph(rng, 2)} {item}", None]
     kept = corpus_pipeline.drop_contaminated(spark, table(spark, texts), str(scratch / "short-items"))
     assert {row.doc_id for row in kept.collect()} == {0, 3, 5}
+
+
+def test_a_membership_filter_takes_a_bit_per_slot(spark):
+    values = np.random.default_rng(5).integers(0, 2**64, 400, np.uint64)
+    held = membership(spark.createDataFrame([(int(v),) for v in values[:200].view(np.int64)], "value long"))
+    assert held.nbytes == 2**FILTER_BITS // 8
+    assert passing(held, values[:200]).all() and passing(held, values[200:]).sum() < 5
