@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custscope.sources.storage import checkpointed
+from custscope.llm.store import brief_shuffles, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round points every node's larger neighbours, then its smaller ones,
     at the smallest node in reach, until nothing changes.  A star stays a
     star, so a hub with very many neighbours costs one minimum and one join.
-    The table is checkpointed per round, so no round repeats earlier ones.
+    The table is written per round, so no round repeats earlier ones, and what
+    a round finds is made distinct once, at its end.
     """
     a, b = links.columns
     edges = (
@@ -29,12 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = _settled(edges)
     while state[0]:
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("near")).union(edges.select("low", "high"))
-        least = both.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("least"))
-        outer = both.where("near > node").join(least, "node").select(F.col("near").alias("high"), F.col("least").alias("low"))
-        outer = outer.distinct()
+        least = both.groupBy("node").agg(F.min("near").alias("near")).select(F.col("node").alias("low"), F.least("node", "near").alias("least"))
+        outer = edges.join(least, "low").select("high", F.col("least").alias("low"))
         lowest = outer.groupBy("high").agg(F.min("low").alias("least"))
-        inner = outer.join(lowest, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges, new = _settled(inner.union(lowest).distinct())
+        ends = F.explode(F.array("high", "low")).alias("high")
+        inner = outer.join(lowest, "high").select(ends, F.col("least").alias("low"))
+        edges, new = _settled(inner.where("high > low").distinct())
         if new == state:
             break
         state = new
@@ -43,8 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """The edges checkpointed, with their number and a sum that changes when any edge does."""
-    edges = checkpointed(edges)
+    """The edges written, with their number and a sum that changes when any edge does."""
+    edges = written(edges, "components")
     mark = F.xxhash64("high", "low").cast("decimal(38,0)")
-    row = edges.agg(F.count("*").alias("n"), F.sum(mark).alias("mark")).first()
+    with brief_shuffles(edges.sparkSession):
+        row = edges.agg(F.count("*").alias("n"), F.sum(mark).alias("mark")).first()
     return edges, (row["n"], row["mark"])

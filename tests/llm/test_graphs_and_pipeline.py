@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 
 import corpus_pipeline
 from custscope.llm.components import connected_components
 from custscope.llm.embeddings import near_vectors
-from custscope.llm.store import FILTER_BITS, membership, passing
+from custscope.llm.store import FILTER_BITS, SHUFFLE_CLEANUP, membership, passing, written
 from tests.llm.texts import ODD, by_id, paragraph, table
 
 
@@ -101,3 +103,18 @@ def test_a_membership_filter_takes_a_bit_per_slot(spark):
     held = membership(spark.createDataFrame([(int(v),) for v in values[:200].view(np.int64)], "value long"))
     assert held.nbytes == 2**FILTER_BITS // 8
     assert passing(held, values[:200]).all() and passing(held, values[200:]).sum() < 5
+
+
+def test_shuffle_files_go_when_their_query_ends(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = written(spark.range(1000).selectExpr("id % 10 as key").groupBy("key").count(), "counted")
+    found = connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == 10 and found.count() == 3
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
